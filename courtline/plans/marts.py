@@ -99,11 +99,17 @@ def run_player_season_lookup(spark: SparkSession, tables_dir: str, player: str |
 
 
 # Reference SQL (DuckDB) for the jobs above, over the input tables registered by name.
-KEPT_ROWS_SQL = """
+# Rows that tie on the kept-row order are interchangeable; the aggregation resolves the
+# tie on the remaining columns in column order with NULL first, and so does the SQL.
+KEPT_TIE_BREAK = ", ".join(f"{c} ASC NULLS FIRST" for c in (
+    "age team pos g gs mp fg fga fg_pct fg3 fg3a fg3_pct fg2 fg2a fg2_pct efg_pct ft fta ft_pct "
+    "orb drb trb ast stl blk tov pf pts trp_dbl awards load_id loaded_at").split())
+
+KEPT_ROWS_SQL = f"""
 WITH ranked AS (
   SELECT *,
     row_number() OVER (PARTITION BY player ORDER BY team ASC NULLS LAST, loaded_at DESC,
-                       g DESC NULLS LAST, pts DESC NULLS LAST) AS rn,
+                       g DESC NULLS LAST, pts DESC NULLS LAST, {KEPT_TIE_BREAK}) AS rn,
     count(DISTINCT team) OVER (PARTITION BY player) AS team_count
   FROM player_totals WHERE season = 2025)
 SELECT * EXCLUDE (team), CASE WHEN team_count > 1 THEN '2TM' ELSE team END AS team
