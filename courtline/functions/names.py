@@ -10,6 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from courtline.session import ship_by_value
+
+ship_by_value(__name__)
+
 _SPACES = re.compile(r"[ \t\n\r\f\v]+")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from courtline.operators.dedup import desc, first_per_group
 from courtline.schemas import CONTRACTS_SCHEMA, TOTALS_SCHEMA
-from courtline.session import job_dir
+from courtline.session import job_dir, path_exists
 from courtline.sources import staged
 from courtline.sources.tables import read_table
 
@@ -103,9 +103,7 @@ def run_quarantine_bad_stat_records(spark: SparkSession, tables_dir: str, target
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The Parquet folder at ``path``, or no rows when nothing was written there yet."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(jvm_path):
+    if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 

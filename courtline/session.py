@@ -66,3 +66,24 @@ def job_dir(spark: SparkSession, job: str, key: str | None = None) -> str:
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
         key = f"run-{stamp}-{uuid.uuid4().hex[:8]}"
     return f"{shared_dir(spark)}/courtline/{job}/{key}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send the functions of ``module_name`` to executors by value.
+
+    Functions that run in Python workers (page parsing, CSV parsing, name folding,
+    streaming state) are pickled with their code, so executors need no installed
+    copy of this package.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -21,6 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from courtline.session import ship_by_value
+
+ship_by_value(__name__)
+
 ROW = T.StructType([T.StructField("tr_idx", T.LongType()), T.StructField("n_th", T.LongType()),
                     T.StructField("cells", T.ArrayType(T.StringType()))])
 HEADER = T.StructType([T.StructField("text", T.StringType()),
