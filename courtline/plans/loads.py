@@ -199,12 +199,13 @@ def _convert_sql(name: str, dtype: T.DataType, empty_as_null: bool) -> str:
     return f"TRY_CAST({t} AS DECIMAL({dtype.precision},{dtype.scale}))"
 
 
-def _typed_ctes(fields, aliases, dataset: str, empty_as_null: bool, p: str = "") -> str:
-    """CTEs {p}v (newest versions), {p}t (text by table column), {p}c (converted, with bad)."""
+def _typed_ctes(fields, aliases, dataset: str, empty_as_null: bool, p: str = "", versions: str | None = None) -> str:
+    """CTEs {p}v (newest versions, or ``versions``), {p}t (text by table column), {p}c
+    (converted, with bad)."""
     converted = ", ".join(f"{_convert_sql(n, d, empty_as_null)} AS {n}" for n, d, *_ in fields)
     bad = " OR ".join(f"({n} IS NOT NULL AND {n} <> '' AND ({_convert_sql(n, d, empty_as_null)}) IS NULL)"
                       for n, d, *_ in fields)
-    return f"""{p}v AS ({_newest_sql(dataset)}),
+    return f"""{p}v AS ({versions or _newest_sql(dataset)}),
 {p}t AS (SELECT r.file_id, r.line_no, {_text_sql(fields, aliases)}
       FROM landed_rows r JOIN (SELECT file_id, list_transform(columns, lambda x: lower(x)) AS lc FROM {p}v) f
       ON r.file_id = f.file_id),
@@ -266,3 +267,9 @@ SELECT v.path, v.file_id, v.dataset,
 FROM stage v LEFT JOIN done d ON v.path = d.path AND v.size_bytes = d.size_bytes AND v.modified_at = d.modified_at
 LEFT JOIN s ON v.file_id = s.file_id LEFT JOIN k ON v.file_id = k.file_id
 """
+
+STREAM_LOAD_STAGED_FILES_SQL = f"""WITH {_typed_ctes(staged.TOTALS_FIELDS, staged.TOTALS_ALIASES, staged.STATS, True,
+                                                   versions="SELECT * FROM landed_files WHERE dataset = 'stats'")}
+SELECT file_id, {_TOTAL_COLS} FROM c
+WHERE file_id NOT IN (SELECT file_id FROM c WHERE bad)
+"""

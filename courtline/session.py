@@ -87,3 +87,20 @@ def ship_by_value(module_name: str) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def stream_reader_for(spark: SparkSession, path: str, schema, files_per_batch: int | None = None):
+    """A file-stream reader for ``path`` and the location to load.
+
+    A table stored as a folder is streamed as that folder; a table stored as a single
+    file is streamed from its parent folder restricted to that file name.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if "*" not in path and fs.exists(p) and fs.getFileStatus(p).isFile():
+        return reader.option("pathGlobFilter", p.getName()), p.getParent().toString()
+    return reader, path
