@@ -10,6 +10,7 @@ from courtline.functions import last_n_seasons
 from courtline.operators.dedup import desc, first_per_group
 from courtline.schemas import CONTRACT_FIELDS, CURRENT_SEASON, TOTALS_FIELDS
 from courtline.sources import html_tables as H
+from courtline.session import ensure_checkpoint_dir
 from courtline.sources.tables import read_table
 
 SEASON_CONTAINER = "div_totals_stats"
@@ -46,9 +47,8 @@ def contract_titles(headers="headers"):
 
 
 def parsed_pages(pages: DataFrame, container_id: str, extra: list[str]) -> DataFrame:
-    """Parse pages and carry ``extra`` page columns along (the HTML never leaves the pass)."""
-    parsed = H.parse_pages(pages, container_id)
-    return parsed.join(pages.select("page_id", *extra), "page_id")
+    """Parse pages once, carrying ``extra`` page columns through the parsing pass."""
+    return H.parse_pages(pages, container_id, keep=extra)
 
 
 def page_container_check(season_pages: DataFrame, contract_pages: DataFrame) -> DataFrame:
@@ -64,17 +64,10 @@ def html_header_catalog(season_pages: DataFrame, contract_pages: DataFrame) -> D
             .unionByName(H.header_catalog(H.parse_pages(contract_pages, CONTRACT_CONTAINER))))
 
 
-def usable_fetches(pages: DataFrame, container_id: str) -> DataFrame:
-    """Fetches whose page holds the container: (page_id, url, fetched_at)."""
-    found = H.parse_pages(pages, container_id).where("found").select("page_id")
-    return pages.select("page_id", "url", "fetched_at").join(found, "page_id", "left_semi")
-
-
 def latest_page_fetches(season_pages: DataFrame, contract_pages: DataFrame) -> DataFrame:
     out = []
     for pages, cid in [(season_pages, SEASON_CONTAINER), (contract_pages, CONTRACT_CONTAINER)]:
-        found = H.parse_pages(pages, cid).select("page_id", "found")
-        fetches = pages.select("page_id", "url", "fetched_at").join(found, "page_id")
+        fetches = H.parse_pages(pages, cid, keep=["url", "fetched_at"]).select("page_id", "url", "fetched_at", "found")
         usable = fetches.where("found")
         latest = first_per_group(usable, ["url"], [desc("fetched_at"), desc("page_id")], ["page_id", "fetched_at"])
         counts = fetches.groupBy("url").agg(F.count(F.lit(1)).alias("n_fetches"),
@@ -83,12 +76,10 @@ def latest_page_fetches(season_pages: DataFrame, contract_pages: DataFrame) -> D
     return out[0].unionByName(out[1])
 
 
-def latest_usable(pages: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Parsed pages restricted to the newest usable fetch of each url."""
-    usable = parsed.where("found").select("page_id").join(pages.select("page_id", "url", "fetched_at"), "page_id")
-    newest = first_per_group(usable.select("url", "page_id", "fetched_at"), ["url"],
-                             [desc("fetched_at"), desc("page_id")], ["page_id"])
-    return parsed.join(newest.select("page_id"), "page_id", "left_semi")
+def latest_usable(parsed: DataFrame) -> DataFrame:
+    """The newest usable fetch of each url (largest fetched_at, then page_id), as an
+    aggregate over the parsed pages: no second parse and no join back."""
+    return first_per_group(parsed.where("found"), ["url"], [desc("fetched_at"), desc("page_id")])
 
 
 def season_rows(parsed: DataFrame) -> DataFrame:
@@ -105,8 +96,8 @@ def extract_season_totals(season_pages: DataFrame, season: int = CURRENT_SEASON,
     """P1: rows of the newest usable fetch of every page of the last ``n_seasons``
     seasons, named by the page titles plus ``Year``, without league averages."""
     wanted = season_pages.where(F.array_contains(last_n_seasons(F.lit(season), n_seasons), F.col("season")))
-    parsed = parsed_pages(wanted, SEASON_CONTAINER, ["url", "season"])
-    rows = season_rows(latest_usable(wanted, parsed))
+    parsed = parsed_pages(wanted, SEASON_CONTAINER, ["url", "season", "fetched_at"])
+    rows = season_rows(latest_usable(parsed))
     return rows.where(~F.col("Player").eqNullSafe(F.lit(LEAGUE_AVERAGE)))
 
 
@@ -118,8 +109,8 @@ def contract_rows(parsed: DataFrame) -> DataFrame:
 
 def extract_contracts(contract_pages: DataFrame) -> DataFrame:
     """P2: rows of the newest usable fetch of every contracts page, nine text columns."""
-    parsed = parsed_pages(contract_pages, CONTRACT_CONTAINER, ["url"])
-    return contract_rows(latest_usable(contract_pages, parsed))
+    parsed = parsed_pages(contract_pages, CONTRACT_CONTAINER, ["url", "fetched_at"])
+    return contract_rows(latest_usable(parsed))
 
 
 def row_width_audit(season_pages: DataFrame, contract_pages: DataFrame) -> DataFrame:
@@ -150,7 +141,9 @@ def first_extracted_rows(season_pages: DataFrame, n: int = 5) -> DataFrame:
 
 def page_extraction_diff(season_pages: DataFrame) -> DataFrame:
     """Player lines added, removed or changed between consecutive usable fetches of a url."""
-    parsed = parsed_pages(season_pages, SEASON_CONTAINER, ["url", "season", "fetched_at"]).where("found")
+    ensure_checkpoint_dir(season_pages.sparkSession)
+    # Both the fetch sequence and the rows come from one parse, saved once.
+    parsed = parsed_pages(season_pages, SEASON_CONTAINER, ["url", "season", "fetched_at"]).where("found").checkpoint()
     seq = Window.partitionBy("url").orderBy("fetched_at", "page_id")
     fetches = parsed.select("page_id", "url", F.lead("page_id").over(seq).alias("next_page"))
     rows = season_rows(parsed.drop("fetched_at")).where(~F.col("Player").eqNullSafe(F.lit(LEAGUE_AVERAGE)))

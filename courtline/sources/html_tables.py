@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from courtline.operators.partitioning import spread
+
 from courtline.session import ship_by_value
 
 ship_by_value(__name__)
@@ -119,21 +121,28 @@ def parse_page(html: str | None, container_id: str) -> dict:
     return {"found": parser.state > 0, "rows": parser.rows, "headers": parser.headers}
 
 
-def parse_pages(pages: DataFrame, container_id: str) -> DataFrame:
-    """H1: ``(page_id, html)`` -> ``(page_id, found, rows, headers)``, one row per page."""
+def parse_pages(pages: DataFrame, container_id: str, keep: list[str] | None = None) -> DataFrame:
+    """H1: ``(page_id, html, *keep)`` -> ``(page_id, found, rows, headers, *keep)``, one
+    row per page; ``keep`` columns pass through unchanged, so the page table need not
+    be joined again. A narrow page scan is spread over the cores first."""
+    keep = list(keep or [])
+    source = spread(pages.select(F.col("page_id").cast("bigint"), "html", *keep))
+    out_schema = T.StructType(PARSED.fields + [source.schema[c] for c in keep])
 
     def parse_batches(batches):
         for batch in batches:
             ids = batch.column("page_id").to_pylist()
-            htmls = batch.column("html").to_pylist()
-            parsed = [parse_page(h, container_id) for h in htmls]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array([p["found"] for p in parsed], pa.bool_()),
-                 pa.array([p["rows"] for p in parsed], pa.list_(_ROW_ARROW)),
-                 pa.array([p["headers"] for p in parsed], pa.list_(_HEADER_ARROW))],
-                schema=_PARSED_ARROW)
-
-    return pages.select(F.col("page_id").cast("bigint"), "html").mapInArrow(parse_batches, PARSED)
+            parsed = [parse_page(h, container_id) for h in batch.column("html").to_pylist()]
+            arrays = [pa.array(ids, pa.int64()), pa.array([p["found"] for p in parsed], pa.bool_()),
+                      pa.array([p["rows"] for p in parsed], pa.list_(_ROW_ARROW)),
+                      pa.array([p["headers"] for p in parsed], pa.list_(_HEADER_ARROW))]
+            fields = list(_PARSED_ARROW)
+            for c in keep:
+                arrays.append(batch.column(c))
+                fields.append(batch.schema.field(c))
+            yield pa.RecordBatch.from_arrays(arrays, schema=pa.schema(fields))
+
+    return source.mapInArrow(parse_batches, out_schema)
 
 
 def class_match(patterns: list[str]):
