@@ -23,11 +23,20 @@ KEEP_ORDER = [asc("team"), desc("loaded_at"), desc("g"), desc("pts")]
 
 RATES = {"mpg": "mp", "ppg": "pts", "rpg": "trb", "apg": "ast", "spg": "stl", "bpg": "blk", "topg": "tov"}
 SUMMARY_COLUMNS = ["player", "age", "team", "pos", *RATES, "fg_pct", "fg3_pct", "ft_pct"]
+# Columns a kept row carries: everything the summaries, career totals and leader
+# boards read. Keeping the list short lets the scan read only these columns.
+KEPT_COLUMNS = ["age", "team", "pos", "g", "mp", "pts", "trb", "ast", "stl", "blk", "tov",
+                "fg_pct", "fg3_pct", "ft_pct"]
 
 
-def kept_rows(totals: DataFrame, by: list[str], label: str = MULTI_TEAM_LABEL) -> DataFrame:
-    """One row per ``by`` group: the kept row's columns, with ``team`` relabeled."""
-    payload = [c for c in totals.columns if c not in by]
+def kept_rows(totals: DataFrame, by: list[str], label: str = MULTI_TEAM_LABEL,
+              columns: list[str] = KEPT_COLUMNS) -> DataFrame:
+    """One row per ``by`` group: the kept row's ``columns``, with ``team`` relabeled.
+
+    Rows that tie on the kept-row order are interchangeable; the aggregation settles
+    such ties on ``columns`` in order, NULL first.
+    """
+    payload = [c for c in columns if c not in by]
     packed = F.struct(
         F.struct(F.col("team").isNull(), F.col("team"), -F.unix_micros("loaded_at"),
                  F.col("g").isNull(), -F.col("g"), F.col("pts").isNull(), -F.col("pts")).alias("o"),
@@ -101,9 +110,7 @@ def run_player_season_lookup(spark: SparkSession, tables_dir: str, player: str |
 # Reference SQL (DuckDB) for the jobs above, over the input tables registered by name.
 # Rows that tie on the kept-row order are interchangeable; the aggregation resolves the
 # tie on the remaining columns in column order with NULL first, and so does the SQL.
-KEPT_TIE_BREAK = ", ".join(f"{c} ASC NULLS FIRST" for c in (
-    "age team pos g gs mp fg fga fg_pct fg3 fg3a fg3_pct fg2 fg2a fg2_pct efg_pct ft fta ft_pct "
-    "orb drb trb ast stl blk tov pf pts trp_dbl awards load_id loaded_at").split())
+KEPT_TIE_BREAK = ", ".join(f"{c} ASC NULLS FIRST" for c in KEPT_COLUMNS)
 
 KEPT_ROWS_SQL = f"""
 WITH ranked AS (
