@@ -23,7 +23,7 @@ from courtline.plans import marts
 from courtline.plans.history import season_summary_history
 from courtline.plans.marts import player_fact, season_summary
 from courtline.schemas import CURRENT_SEASON, SALARY_COLUMN
-from courtline.session import ensure_checkpoint_dir
+from courtline.session import job_dir
 from courtline.sources.tables import read_table
 
 RATE_COLUMNS = list(marts.RATES)
@@ -40,7 +40,7 @@ def _distance(a: str, b: str):
     return F.sqrt(total)
 
 
-def nearest_players(points: DataFrame, k: int = 5, cell_target: int = 16) -> DataFrame:
+def nearest_players(points: DataFrame, k: int = 5, cell_target: int = 16, work_dir: str | None = None) -> DataFrame:
     """Exact ``k`` nearest players by Euclidean distance over the rate columns.
 
     Players with identical rates are one vector carrying its first ``k + 1`` names.
@@ -48,52 +48,66 @@ def nearest_players(points: DataFrame, k: int = 5, cell_target: int = 16) -> Dat
     looks for candidates in the cells within ``R`` of its own. Any vector outside that
     block is farther than ``R * h``, so a vector whose ``k + 1``-th candidate lies
     within ``R * h`` is final. The rest search again with ``R`` doubled until the block
-    covers every vector. Work is bounded by cell occupancy, never all pairs.
+    covers every vector. Work is bounded by cell occupancy, never all pairs. The name
+    table and each round's result are written once under ``work_dir`` (a new folder
+    under the shared folder by default), which also keeps the lineage short.
     """
     spark = points.sparkSession
-    ensure_checkpoint_dir(spark)
+    work = work_dir or job_dir(spark, "nearest_players")
     by_vector = Window.partitionBy(*RATE_COLUMNS).orderBy("player")
     names = (points.withColumn("_rn", F.row_number().over(by_vector)).where(F.col("_rn") <= k + 1)
                    .drop("_rn"))
+    names.write.mode("overwrite").parquet(f"{work}/names")
+    names = spark.read.schema(names.schema).parquet(f"{work}/names")
     vectors = names.select(*RATE_COLUMNS).distinct()
 
     ext = vectors.agg(F.min("ppg"), F.max("ppg"), F.min("mpg"), F.max("mpg"), F.count(F.lit(1))).first()
+    if not ext[4]:
+        return spark.createDataFrame([], "player string, rank bigint, neighbor string, distance double")
     span_p, span_m = max(ext[1] - ext[0], 1e-9), max(ext[3] - ext[2], 1e-9)
-    h = max(math.sqrt(span_p * span_m * cell_target / max(ext[4], 1)), 1e-3)
+    h = max(math.sqrt(span_p * span_m * cell_target / ext[4]), 1e-3)
     for _ in range(6):  # narrow the cells while one holds far more vectors than intended
         occupancy = (vectors.groupBy(F.floor(F.col("ppg") / h), F.floor(F.col("mpg") / h)).count()
                             .agg(F.max("count")).first()[0] or 0)
         if occupancy <= 8 * cell_target or h <= 0.05:
             break
         h /= 2
-    cell = lambda df, p="": df.withColumn(f"{p}cx", F.floor(F.col(f"{p}ppg") / h)).withColumn(f"{p}cy", F.floor(F.col(f"{p}mpg") / h))
+
+    def cell(df, p):
+        return (df.withColumn(f"{p}cx", F.floor(F.col(f"{p}ppg") / h))
+                  .withColumn(f"{p}cy", F.floor(F.col(f"{p}mpg") / h)))
+
+    vkey = [f"v_{c}" for c in RATE_COLUMNS]
     cands = cell(names.select(*[F.col(c).alias(f"u_{c}") for c in RATE_COLUMNS], F.col("player").alias("neighbor")), "u_")
     pending = cell(vectors.select(*[F.col(c).alias(f"v_{c}") for c in RATE_COLUMNS]), "v_")
     whole = max(span_p, span_m) + h
-    done, radius = [], 1
+    rounds, radius = [], 1
     while True:
+        # The pending vectors (fewer each round) are copied to every cell of their
+        # block; each candidate stays in its own cell.
         offsets = F.sequence(F.lit(-radius), F.lit(radius))
-        spread = (cands.withColumn("dx", F.explode(offsets)).withColumn("dy", F.explode(offsets))
-                       .select("*", (F.col("u_cx") + F.col("dx")).alias("cx"), (F.col("u_cy") + F.col("dy")).alias("cy")))
-        pairs = pending.join(spread, (pending.v_cx == spread.cx) & (pending.v_cy == spread.cy))
-        vkey = [f"v_{c}" for c in RATE_COLUMNS]
+        block = (pending.withColumn("dx", F.explode(offsets)).withColumn("dy", F.explode(offsets))
+                        .select(*vkey, (F.col("v_cx") + F.col("dx")).alias("cx"), (F.col("v_cy") + F.col("dy")).alias("cy")))
+        pairs = block.join(cands, (block.cx == cands.u_cx) & (block.cy == cands.u_cy))
         ranked = (pairs.select(*vkey, "neighbor", _distance("v_", "u_").alias("distance"))
                        .withColumn("_r", F.row_number().over(Window.partitionBy(*vkey).orderBy("distance", "neighbor")))
                        .where(F.col("_r") <= k + 1))
         covers_all = radius * h >= whole
-        status = ranked.groupBy(*vkey).agg(F.count(F.lit(1)).alias("_n"), F.max("distance").alias("_far"))
-        final = F.lit(True) if covers_all else (F.col("_n") == k + 1) & (F.col("_far") <= radius * h)
-        status = status.withColumn("_final", final).checkpoint()
-        resolved = ranked.join(status.where("_final").select(*vkey), vkey, "left_semi").checkpoint()
-        done.append(resolved)
+        per_vector = Window.partitionBy(*vkey)
+        final = F.lit(True) if covers_all else (
+            (F.count(F.lit(1)).over(per_vector) == k + 1) & (F.max("distance").over(per_vector) <= radius * h))
+        path = f"{work}/round={radius}"
+        ranked.select(*vkey, "neighbor", "distance", final.alias("_final")).write.mode("overwrite").parquet(path)
+        done = spark.read.parquet(path)
+        rounds.append(done.where("_final").drop("_final"))
         if covers_all:
             break
-        pending = pending.join(status.where("_final").select(*vkey), vkey, "left_anti").checkpoint()
+        pending = cell(done.where(~F.col("_final")).select(*vkey).distinct(), "v_")
         if pending.isEmpty():
             break
         radius *= 2
-    lists = done[0]
-    for part in done[1:]:
+    lists = rounds[0]
+    for part in rounds[1:]:
         lists = lists.unionByName(part)
     cond = [F.col(c).eqNullSafe(F.col(f"v_{c}")) for c in RATE_COLUMNS]
     per_player = points.select("player", *RATE_COLUMNS).join(lists, cond).where(F.col("neighbor") != F.col("player"))
