@@ -111,7 +111,7 @@ def run_awards_exploded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return awards_exploded(_totals(spark, tables_dir))
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB) for the tests.
 STATS_DUPLICATE_AUDIT_SQL = """
 SELECT * FROM (SELECT player, team, row_number() OVER (PARTITION BY player ORDER BY team ASC NULLS LAST) AS rn
                FROM player_totals WHERE season = 2025) WHERE rn > 1

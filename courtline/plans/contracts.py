@@ -206,7 +206,7 @@ def run_contract_team_mismatch(spark: SparkSession, tables_dir: str) -> DataFram
     return contract_team_mismatch(_totals(spark, tables_dir), _contracts(spark, tables_dir))
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB) for the tests.
 def _money_sql(c: str) -> str:
     return f"TRY_CAST(replace(replace(NULLIF({c}, ''), '$', ''), ',', '') AS DOUBLE)"
 

@@ -163,7 +163,7 @@ def run_salary_per_point(spark: SparkSession, tables_dir: str) -> DataFrame:
     return salary_per_point(_totals(spark, tables_dir), read_table(spark, tables_dir, "player_contracts"))
 
 
-# Reference SQL (DuckDB).
+# Equivalent SQL (DuckDB) for the tests.
 HISTORY_KEPT_SQL = f"""
 SELECT * EXCLUDE (team, rn, team_count), CASE WHEN team_count > 1 THEN '2TM' ELSE team END AS team
 FROM (

@@ -141,7 +141,7 @@ def run_shared_name_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shared_name_suspects(_totals(spark, tables_dir))
 
 
-# Reference SQL (DuckDB). Ties among a key's newest rows are broken on every column, in
+# Equivalent SQL (DuckDB) for the tests. Ties among a key's newest rows are broken on every column, in
 # column order with NULL first, which is how the aggregation resolves them.
 _ALL_TOTALS = ("age, pos, g, gs, mp, fg, fga, fg_pct, fg3, fg3a, fg3_pct, fg2, fg2a, fg2_pct, efg_pct, "
                "ft, fta, ft_pct, orb, drb, trb, ast, stl, blk, tov, pf, pts, trp_dbl, awards, load_id")

@@ -170,7 +170,7 @@ def run_load_new_files(spark: SparkSession, tables_dir: str, target_dir: str | N
                           target_dir or job_dir(spark, "load_new_files"))
 
 
-# Reference SQL (DuckDB), generated from the schema lists above so that the mapping of
+# Equivalent SQL (DuckDB) for the tests, generated from the schema lists above so that the mapping of
 # 32 columns cannot drift from the code.
 def _newest_sql(dataset: str | None = None) -> str:
     only = f"AND dataset = '{dataset}'" if dataset else ""

@@ -107,7 +107,8 @@ def run_player_season_lookup(spark: SparkSession, tables_dir: str, player: str |
     return player_season_lookup(read_table(spark, tables_dir, "player_totals"), player, season)
 
 
-# Reference SQL (DuckDB) for the jobs above, over the input tables registered by name.
+# Equivalent SQL (DuckDB) over the input tables registered by name; the tests compare
+# each job with it.
 # Rows that tie on the kept-row order are interchangeable; the aggregation resolves the
 # tie on the remaining columns in column order with NULL first, and so does the SQL.
 KEPT_TIE_BREAK = ", ".join(f"{c} ASC NULLS FIRST" for c in KEPT_COLUMNS)

@@ -210,7 +210,7 @@ def run_position_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return position_classifier(_totals(spark, tables_dir))
 
 
-# Reference SQL (DuckDB): the brute-force comparison of every pair.
+# Equivalent SQL (DuckDB) for the tests: the brute-force comparison of every pair.
 _DIST = " + ".join(f"(a.{c} - b.{c}) * (a.{c} - b.{c})" for c in RATE_COLUMNS)
 PLAYER_SIMILARITY_TOP5_SQL = f"""
 WITH s AS ({marts.SEASON_SUMMARY_SQL}),

@@ -93,7 +93,7 @@ def season_rows(parsed: DataFrame) -> DataFrame:
 
 def extract_season_totals(season_pages: DataFrame, season: int = CURRENT_SEASON,
                           n_seasons: int = SEASONS_EXTRACTED) -> DataFrame:
-    """P1: rows of the newest usable fetch of every page of the last ``n_seasons``
+    """Rows of the newest usable fetch of every page of the last ``n_seasons``
     seasons, named by the page titles plus ``Year``, without league averages."""
     wanted = season_pages.where(F.array_contains(last_n_seasons(F.lit(season), n_seasons), F.col("season")))
     parsed = parsed_pages(wanted, SEASON_CONTAINER, ["url", "season", "fetched_at"])
@@ -108,7 +108,7 @@ def contract_rows(parsed: DataFrame) -> DataFrame:
 
 
 def extract_contracts(contract_pages: DataFrame) -> DataFrame:
-    """P2: rows of the newest usable fetch of every contracts page, nine text columns."""
+    """Rows of the newest usable fetch of every contracts page, nine text columns."""
     parsed = parsed_pages(contract_pages, CONTRACT_CONTAINER, ["url", "fetched_at"])
     return contract_rows(latest_usable(parsed))
 
@@ -125,7 +125,7 @@ def row_width_audit(season_pages: DataFrame, contract_pages: DataFrame) -> DataF
 
 
 def fewest_games_rows(season_pages: DataFrame, k: int = 20) -> DataFrame:
-    """O1: the ``k`` rows with the fewest games, games compared as text."""
+    """The ``k`` rows with the fewest games, games compared as text."""
     rows = extract_season_totals(season_pages)
     return (rows.orderBy(F.col("G").asc_nulls_last(), F.col("Player").asc_nulls_last(),
                          F.col("Team").asc_nulls_last(), "page_id", "row_idx")
@@ -133,7 +133,7 @@ def fewest_games_rows(season_pages: DataFrame, k: int = 20) -> DataFrame:
 
 
 def first_extracted_rows(season_pages: DataFrame, n: int = 5) -> DataFrame:
-    """O2: the first ``n`` rows in extraction order."""
+    """The first ``n`` rows in extraction order."""
     rows = extract_season_totals(season_pages)
     return (rows.orderBy(F.col("Year").desc(), "url", "row_idx").limit(n)
                 .select("page_id", "row_idx", "Player", "Team", "Year"))

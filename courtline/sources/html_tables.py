@@ -122,7 +122,7 @@ def parse_page(html: str | None, container_id: str) -> dict:
 
 
 def parse_pages(pages: DataFrame, container_id: str, keep: list[str] | None = None) -> DataFrame:
-    """H1: ``(page_id, html, *keep)`` -> ``(page_id, found, rows, headers, *keep)``, one
+    """``(page_id, html, *keep)`` -> ``(page_id, found, rows, headers, *keep)``, one
     row per page; ``keep`` columns pass through unchanged, so the page table need not
     be joined again. A narrow page scan is spread over the cores first."""
     keep = list(keep or [])
@@ -146,14 +146,14 @@ def parse_pages(pages: DataFrame, container_id: str, keep: list[str] | None = No
 
 
 def class_match(patterns: list[str]):
-    """H3 predicate on a header struct: a pattern equals one class token, or the whole
+    """Predicate on a header struct: a pattern equals one class token, or the whole
     class string (tokens joined by single spaces)."""
     pats = F.array(*[F.lit(p) for p in patterns])
     return lambda h: F.arrays_overlap(h["classes"], pats) | F.array_contains(pats, F.array_join(h["classes"], " "))
 
 
 def header_titles(headers: Column, patterns: list[str], start: int = 0, stop: int | None = None) -> Column:
-    """H3 and X7: texts of the header cells whose class matches, in document order,
+    """Texts of the header cells whose class matches, in document order,
     sliced ``[start:stop]`` (0-based, end exclusive)."""
     titles = F.transform(F.filter(headers, class_match(patterns)), lambda h: h["text"])
     if stop is None:
@@ -162,7 +162,7 @@ def header_titles(headers: Column, patterns: list[str], start: int = 0, stop: in
 
 
 def page_rows(parsed: DataFrame, skip: int, keep: list[str] | None = None) -> DataFrame:
-    """H2: one row per ``tr`` after the first ``skip`` of each page: (row_idx, n_th, cells)."""
+    """One row per ``tr`` after the first ``skip`` of each page: (row_idx, n_th, cells)."""
     exploded = parsed.select(*(keep or []), "page_id", F.explode("rows").alias("r"))
     return (exploded.select(*(keep or []), "page_id", F.col("r.tr_idx").alias("row_idx"),
                             F.col("r.n_th").alias("n_th"), F.col("r.cells").alias("cells"))
@@ -170,7 +170,7 @@ def page_rows(parsed: DataFrame, skip: int, keep: list[str] | None = None) -> Da
 
 
 def header_catalog(parsed: DataFrame) -> DataFrame:
-    """H4: header cells with a data-stat attribute, numbered in document order."""
+    """Header cells with a data-stat attribute, numbered in document order."""
     with_stat = F.filter("headers", lambda h: h["data_stat"].isNotNull())
     return (parsed.where("found").select("page_id", F.posexplode(with_stat).alias("pos", "h"))
                   .select("page_id", F.col("pos").cast("bigint"), F.col("h.text").alias("text"),
@@ -178,7 +178,7 @@ def header_catalog(parsed: DataFrame) -> DataFrame:
 
 
 def cells_to_columns(rows: DataFrame, titles: list[str], keep: list[str]) -> DataFrame:
-    """H5: name cells by position. Short rows are padded with NULL; a row wider than
+    """Name cells by position. Short rows are padded with NULL; a row wider than
     the titles fails the job."""
     fits = F.when(F.size("cells") <= len(titles), F.lit(True)).otherwise(F.raise_error(F.format_string(
         "page %d row %d has %d cells for %d titles", "page_id", "row_idx", F.size("cells"), F.lit(len(titles)))))

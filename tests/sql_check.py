@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB running reference SQL over the same Parquet tables."""
+"""Compare a Spark result with DuckDB running equivalent SQL over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -67,6 +67,6 @@ def assert_same(df, tables_dir: str, sql: str, columns: list[str] | None = None)
     want = duck_rows(tables_dir, sql)
     if columns is not None:
         assert df.columns == columns
-    assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from the reference SQL"
+    assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from the equivalent SQL"
     for g, w in zip(got, want):
         assert g == w, f"first difference: {g} != {w}"

@@ -1,7 +1,7 @@
 import pytest
 
 from courtline.plans import loads
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 CASES = [
     (loads.run_staged_file_inventory, loads.STAGED_FILE_INVENTORY_SQL),
@@ -15,7 +15,7 @@ CASES = [
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 @pytest.mark.parametrize("case", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, request, which, case):
+def test_matches_equivalent_sql(spark, request, which, case):
     d = request.getfixturevalue(which)
     job, sql = case
     assert_same(job(spark, d), d, sql)

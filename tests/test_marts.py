@@ -1,7 +1,7 @@
 import pytest
 
 from courtline.plans import marts
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 SUMMARY_COLS = ["player", "age", "team", "pos", "mpg", "ppg", "rpg", "apg", "spg", "bpg", "topg",
                 "fg_pct", "fg3_pct", "ft_pct"]

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtline.plans import marts, models
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])

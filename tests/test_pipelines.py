@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from courtline.plans import marts, pages, pipeline, upsert
 from courtline.schemas import CONTRACT_ALIASES, CONTRACT_FIELDS, TOTALS_ALIASES, TOTALS_FIELDS
 from courtline.sources.staged import load_by_name
-from tests.oracle import assert_same, spark_rows
+from tests.sql_check import assert_same, spark_rows
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])

@@ -1,9 +1,9 @@
-"""Every query that has reference SQL, compared with DuckDB on two table sets."""
+"""Every query that has equivalent SQL, compared with DuckDB on two table sets."""
 
 import pytest
 
 from courtline.plans import audits, contracts, history, latest
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 CASES = [
     (history.run_season_summary_history, history.SEASON_SUMMARY_HISTORY_SQL),
@@ -52,7 +52,7 @@ def _id(case):
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 @pytest.mark.parametrize("case", CASES, ids=[f"{i}" for i in range(len(CASES))])
-def test_matches_reference_sql(spark, request, which, case):
+def test_matches_equivalent_sql(spark, request, which, case):
     d = request.getfixturevalue(which)
     job, sql = case
     assert_same(job(spark, d), d, sql)

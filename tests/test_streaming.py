@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from courtline.plans import latest, loads
 from courtline.streaming import latest_totals, staged_files
-from tests.oracle import assert_same, spark_rows
+from tests.sql_check import assert_same, spark_rows
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
