@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from courtline.operators.dedup import desc, first_per_group
 from courtline.schemas import CONTRACTS_SCHEMA, TOTALS_SCHEMA
 from courtline.session import job_dir, path_exists
+from courtline.sources.versions import new_version, partition_values
 from courtline.sources import staged
 from courtline.sources.tables import read_table
 
@@ -27,9 +28,12 @@ def _with_file_id(schema: T.StructType) -> T.StructType:
 
 
 def write_versions(df: DataFrame, root: str) -> None:
-    """Replace the partitions of the file versions in ``df`` under ``root``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("file_id").parquet(root))
+    """Append the file versions in ``df`` that ``root`` does not hold yet, one
+    ``file_id`` partition each. A version already written (by a run that stopped
+    before recording it) is kept as it is, so a retry neither duplicates nor deletes."""
+    written = [int(v) for v in partition_values(df.sparkSession, root, "file_id")]
+    todo = df.where(~F.col("file_id").isin(written)) if written else df
+    todo.write.mode("append").partitionBy("file_id").parquet(root)
 
 
 def read_versions(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
@@ -97,8 +101,9 @@ def run_quarantine_bad_stat_records(spark: SparkSession, tables_dir: str, target
     good, bad = staged.quarantine(read_table(spark, tables_dir, "landed_files"),
                                   read_table(spark, tables_dir, "landed_rows"))
     write_versions(good.drop("line_no"), f"{target_dir}/player_totals")
-    bad.write.mode("overwrite").parquet(f"{target_dir}/quarantine")
-    return spark.read.schema(bad.schema).parquet(f"{target_dir}/quarantine")
+    out = new_version(f"{target_dir}/quarantine")
+    bad.write.parquet(out)
+    return spark.read.schema(bad.schema).parquet(out)
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -149,7 +154,7 @@ def load_new_files(spark: SparkSession, files: DataFrame, rows: DataFrame, histo
         F.lit("skipped").alias("action"), F.lit(0).cast("bigint").alias("rows_loaded"))
     outcome_path = f"{target_dir}/runs/{run_id}"
     result = skipped.unionByName(outcomes[0]).unionByName(outcomes[1])
-    result.write.mode("overwrite").parquet(outcome_path)
+    result.write.parquet(outcome_path)
     outcome = spark.read.schema(result.schema).parquet(outcome_path)
 
     base = ledger.agg(F.coalesce(F.max("load_id"), F.lit(0))).first()[0]

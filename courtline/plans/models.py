@@ -57,7 +57,7 @@ def nearest_players(points: DataFrame, k: int = 5, cell_target: int = 16, work_d
     by_vector = Window.partitionBy(*RATE_COLUMNS).orderBy("player")
     names = (points.withColumn("_rn", F.row_number().over(by_vector)).where(F.col("_rn") <= k + 1)
                    .drop("_rn"))
-    names.write.mode("overwrite").parquet(f"{work}/names")
+    names.write.parquet(f"{work}/names")
     names = spark.read.schema(names.schema).parquet(f"{work}/names")
     vectors = names.select(*RATE_COLUMNS).distinct()
 
@@ -97,7 +97,7 @@ def nearest_players(points: DataFrame, k: int = 5, cell_target: int = 16, work_d
         final = F.lit(True) if covers_all else (
             (F.count(F.lit(1)).over(per_vector) == k + 1) & (F.max("distance").over(per_vector) <= radius * h))
         path = f"{work}/round={radius}"
-        ranked.select(*vkey, "neighbor", "distance", final.alias("_final")).write.mode("overwrite").parquet(path)
+        ranked.select(*vkey, "neighbor", "distance", final.alias("_final")).write.parquet(path)
         done = spark.read.parquet(path)
         rounds.append(done.where("_final").drop("_final"))
         if covers_all:

@@ -55,8 +55,8 @@ def elt_end_to_end(spark: SparkSession, season_pages: DataFrame, contract_pages:
     totals = typed_load(*lake_as_staged(converted, STATS_DATASET), TOTALS_FIELDS, TOTALS_ALIASES, 1, loaded_at, True)
     salaries = typed_load(*lake_as_staged(converted, CONTRACTS_DATASET), CONTRACT_FIELDS, CONTRACT_ALIASES, 2,
                           loaded_at, False)
-    totals.write.mode("overwrite").parquet(f"{root}/tables/player_totals")
-    salaries.write.mode("overwrite").parquet(f"{root}/tables/player_contracts")
+    totals.write.parquet(f"{root}/tables/player_totals")
+    salaries.write.parquet(f"{root}/tables/player_contracts")
     stg_totals = staging_view(spark.read.schema(totals.schema).parquet(f"{root}/tables/player_totals"),
                               "stg_player_totals")
     stg_contracts = staging_view(spark.read.schema(salaries.schema).parquet(f"{root}/tables/player_contracts"),

@@ -16,7 +16,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Pages can be large; keep Arrow batches for the HTML pass small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtline.session import shared_dir
+from courtline.sources.versions import new_version
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A table stored as ``<tables_dir>/<name>.parquet`` (a file or a folder of files)."""
@@ -16,7 +19,24 @@ def staging_view(df: DataFrame, view: str) -> DataFrame:
     return df.sparkSession.table(view)
 
 
-def materialize_table(df: DataFrame, name: str) -> DataFrame:
-    """Replace the table ``name`` with the result and return the table as read back."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
-    return df.sparkSession.table(name)
+def materialize_table(df: DataFrame, name: str, base: str | None = None) -> DataFrame:
+    """Replace the table ``name`` with the result and return the table as read back.
+
+    The result is written to a new version folder (under ``base``, by default the
+    shared folder's ``tables/<name>``) and the catalog entry is pointed at it as an
+    external table, so replacing the table removes no files. A managed table or a
+    view of that name is left alone and reported.
+    """
+    spark = df.sparkSession
+    path = new_version(base or f"{shared_dir(spark)}/tables/{name}")
+    df.write.format("parquet").save(path)
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind == "TEMPORARY":
+            spark.catalog.dropTempView(name)
+        elif kind == "EXTERNAL":
+            spark.sql(f"DROP TABLE {name}")
+        else:
+            raise ValueError(f"{name} is a {kind.lower()} table; not replacing it")
+    spark.catalog.createTable(name, path=path, source="parquet")
+    return spark.table(name)

@@ -2,38 +2,57 @@
 
 The totals table is read as a file stream. Each micro-batch is merged into the output
 table by key: only the seasons the batch touches are read, merged (newest load wins,
-ties broken the same way as the batch view) and rewritten with dynamic partition
-overwrite. The merged seasons are first written to a staging folder named for the
-batch, so a replayed batch recomputes the same rows and the query's checkpoint keeps
-progress across restarts: no load is lost or applied twice.
+ties broken as in the batch view) and written as a new version of those seasons
+(``table/v=<version>/season=<s>``). Readers take each season from its newest complete
+version, so nothing is deleted and a replayed batch (after a restart, from the
+query's checkpoint) merges to the same rows: no load is lost or applied twice.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtline.plans import latest
 from courtline.plans.latest import latest_player_totals
-from courtline.session import job_dir, path_exists, stream_reader_for
+from courtline.session import job_dir, stream_reader_for
+from courtline.sources.versions import is_complete, new_version, partition_values, subfolders
+
+
+def read_seasons(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame | None:
+    """Every season from its newest complete version; None before the first batch."""
+    newest: dict[str, str] = {}
+    for name in subfolders(spark, table, "v="):
+        version = f"{table}/{name}"
+        if is_complete(spark, version):
+            for season in partition_values(spark, version, "season"):
+                newest[season] = version
+    if not newest:
+        return None
+    by_version: dict[str, list[str]] = {}
+    for season, version in newest.items():
+        by_version.setdefault(version, []).append(f"{version}/season={season}")
+    parts = [spark.read.schema(schema).option("basePath", v).parquet(*paths) for v, paths in by_version.items()]
+    return reduce(DataFrame.unionByName, parts).select(*schema.names)
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, out_dir: str, batch_id: int) -> None:
-    state_path, staging = f"{out_dir}/table", f"{out_dir}/staging/batch={batch_id}"
+def merge_batch(spark: SparkSession, batch: DataFrame, out_dir: str) -> None:
     seasons = [r[0] for r in batch.select("season").distinct().collect()]
     if not seasons:
         return
+    table = f"{out_dir}/table"
     touched = batch
-    if path_exists(spark, state_path):
-        current = spark.read.schema(batch.schema).parquet(state_path)
-        in_touched = F.col("season").isin([s for s in seasons if s is not None])
+    current = read_seasons(spark, table, batch.schema)
+    if current is not None:
+        named = [s for s in seasons if s is not None]
+        in_touched = F.col("season").isin(named) if named else F.lit(False)
         if None in seasons:
             in_touched = in_touched | F.col("season").isNull()
         touched = batch.unionByName(current.where(in_touched))
-    latest_player_totals(touched).write.mode("overwrite").parquet(staging)
-    merged = spark.read.schema(batch.schema).parquet(staging)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("season").parquet(state_path))
+    latest_player_totals(touched).write.partitionBy("season").parquet(new_version(table))
 
 
 def stream_latest_player_totals(spark: SparkSession, source_path: str, out_dir: str,
@@ -41,14 +60,13 @@ def stream_latest_player_totals(spark: SparkSession, source_path: str, out_dir:
     """Run the stream over what is available now, then return the output table."""
     schema = spark.read.parquet(source_path).schema
     reader, location = stream_reader_for(spark, source_path, schema, files_per_batch)
-    stream = reader.parquet(location)
-    query = (stream.writeStream
-             .foreachBatch(lambda df, batch_id: merge_batch(df.sparkSession, df, out_dir, batch_id))
+    query = (reader.parquet(location).writeStream
+             .foreachBatch(lambda df, batch_id: merge_batch(df.sparkSession, df, out_dir))
              .option("checkpointLocation", f"{out_dir}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    columns = schema.names
-    return spark.read.schema(schema).parquet(f"{out_dir}/table").select(*columns)
+    current = read_seasons(spark, f"{out_dir}/table", schema)
+    return current if current is not None else spark.createDataFrame([], schema)
 
 
 def run_stream_latest_player_totals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ from courtline.plans import loads
 from courtline.plans.loads import read_versions, write_versions
 from courtline.schemas import TOTALS_ALIASES, TOTALS_FIELDS, TOTALS_SCHEMA
 from courtline.session import job_dir, stream_reader_for
+from courtline.sources.versions import new_version
 from courtline.sources.staged import STATS, load_by_name
 
 
@@ -25,7 +26,7 @@ def load_batch(versions: DataFrame, rows: DataFrame, out_dir: str, batch_id: int
     stats = versions.where(F.col("dataset") == STATS)
     accepted, rejected = load_by_name(stats, rows, TOTALS_FIELDS, TOTALS_ALIASES)
     write_versions(accepted.drop("line_no"), f"{out_dir}/player_totals")
-    rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected/batch={batch_id}")
+    rejected.write.parquet(new_version(f"{out_dir}/rejected/batch={batch_id}"))
 
 
 def stream_load_staged_files(spark: SparkSession, files_path: str, rows_path: str, out_dir: str,
