@@ -35,3 +35,16 @@ def test_stream_load_staged_files(spark, request, which, scratch):
     assert_same(df, d, loads.STREAM_LOAD_STAGED_FILES_SQL)
     again = staged_files.run_stream_load_staged_files(spark, d, out)
     assert again.count() == df.count()
+
+
+def test_staged_versions_arrive_one_by_one_and_restart_adds_nothing(spark, odd, scratch):
+    src, out = f"{scratch}/versions-src", f"{scratch}/versions-out"
+    files = spark.read.parquet(f"{odd}/landed_files.parquet")
+    for i, r in enumerate(files.orderBy("modified_at", "file_id").select("file_id").collect()):
+        files.where(F.col("file_id") == r.file_id).coalesce(1).write.parquet(f"{src}/arrival={i:03d}")
+    rows = f"{odd}/landed_rows.parquet"
+    first = staged_files.stream_load_staged_files(spark, f"{src}/*", rows, out, files_per_batch=1)
+    n = first.count()
+    again = staged_files.stream_load_staged_files(spark, f"{src}/*", rows, out, files_per_batch=1)
+    assert again.count() == n
+    assert_same(again, odd, loads.STREAM_LOAD_STAGED_FILES_SQL)
