@@ -38,5 +38,5 @@ def materialize_table(df: DataFrame, name: str, base: str | None = None) -> Data
             spark.sql(f"DROP TABLE {name}")
         else:
             raise ValueError(f"{name} is a {kind.lower()} table; not replacing it")
-    spark.catalog.createTable(name, path=path, source="parquet")
+    spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
     return spark.table(name)
