@@ -29,6 +29,30 @@ KEPT_COLUMNS = ["age", "team", "pos", "g", "mp", "pts", "trb", "ast", "stl", "bl
                 "fg_pct", "fg3_pct", "ft_pct"]
 
 
+def kept_pack(by: list[str], columns: list[str] = KEPT_COLUMNS):
+    """The struct whose minimum over a group is its kept row: the sort key first
+    (team with NULL last, newest load, more games, more points), then the payload."""
+    payload = [c for c in columns if c not in by]
+    return F.struct(
+        F.struct(F.col("team").isNull(), F.col("team"), -F.unix_micros("loaded_at"),
+                 F.col("g").isNull(), -F.col("g"), F.col("pts").isNull(), -F.col("pts")).alias("o"),
+        F.struct(*payload).alias("v"))
+
+
+def kept_aggregates(by: list[str], columns: list[str] = KEPT_COLUMNS):
+    """Aggregates that carry a group's kept row and its team range; all associative,
+    so partial results from separate loads combine with the same functions."""
+    return [F.min(kept_pack(by, columns)).alias("_kept"), *distinct_count_over_one("team")]
+
+
+def unpack_kept(agg: DataFrame, by: list[str], label: str = MULTI_TEAM_LABEL,
+                columns: list[str] = KEPT_COLUMNS) -> DataFrame:
+    """Kept-row columns from the aggregates, ``team`` relabeled for several teams."""
+    payload = [c for c in columns if c not in by]
+    team = F.when(F.col("_team_min") < F.col("_team_max"), F.lit(label)).otherwise(F.col("_kept.v.team"))
+    return agg.select(*by, *[(team if c == "team" else F.col("_kept.v")[c]).alias(c) for c in payload])
+
+
 def kept_rows(totals: DataFrame, by: list[str], label: str = MULTI_TEAM_LABEL,
               columns: list[str] = KEPT_COLUMNS) -> DataFrame:
     """One row per ``by`` group: the kept row's ``columns``, with ``team`` relabeled.
@@ -36,14 +60,7 @@ def kept_rows(totals: DataFrame, by: list[str], label: str = MULTI_TEAM_LABEL,
     Rows that tie on the kept-row order are interchangeable; the aggregation settles
     such ties on ``columns`` in order, NULL first.
     """
-    payload = [c for c in columns if c not in by]
-    packed = F.struct(
-        F.struct(F.col("team").isNull(), F.col("team"), -F.unix_micros("loaded_at"),
-                 F.col("g").isNull(), -F.col("g"), F.col("pts").isNull(), -F.col("pts")).alias("o"),
-        F.struct(*payload).alias("v"))
-    agg = totals.groupBy(*by).agg(F.min(packed).alias("_kept"), *distinct_count_over_one("team"))
-    team = F.when(F.col("_team_min") < F.col("_team_max"), F.lit(label)).otherwise(F.col("_kept.v.team"))
-    return agg.select(*by, *[(team if c == "team" else F.col("_kept.v")[c]).alias(c) for c in payload])
+    return unpack_kept(totals.groupBy(*by).agg(*kept_aggregates(by, columns)), by, label, columns)
 
 
 def summarize(kept: DataFrame, leading: list[str] | None = None) -> DataFrame:
