@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtline.session import ensure_checkpoint_dir
+from courtline.sources.tables import save_and_reload
 
 
 @dataclass(frozen=True)
@@ -97,13 +97,13 @@ def number_rows(df: DataFrame, keys: list[str], order: list[Order], name: str =
 
     A group is split by input partition: each (group, order value, partition) piece is
     numbered on its own, and a small table of piece sizes gives each piece its offset.
-    The partition-tagged rows are checkpointed once, so both uses see the same tags
-    even when the input comes from a nondeterministic shuffle or a task is retried.
+    The partition-tagged rows are written once and read back, so both uses see the
+    same tags even when the input comes from a nondeterministic shuffle or a task is
+    retried.
     """
     order_cols = [o.column for o in order]
-    ensure_checkpoint_dir(df.sparkSession)
-    base = (df.withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id())).checkpoint()
+    base = save_and_reload(df.withColumn("_pid", F.spark_partition_id())
+                             .withColumn("_mid", F.monotonically_increasing_id()), "number_rows")
     base, jkeys = null_safe_keys(base, keys + order_cols)
     piece = jkeys + ["_pid"]
     local = base.withColumn("_local", F.row_number().over(Window.partitionBy(*piece).orderBy("_mid")))

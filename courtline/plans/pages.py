@@ -10,8 +10,7 @@ from courtline.functions import last_n_seasons
 from courtline.operators.dedup import desc, first_per_group
 from courtline.schemas import CONTRACT_FIELDS, CURRENT_SEASON, TOTALS_FIELDS
 from courtline.sources import html_tables as H
-from courtline.session import ensure_checkpoint_dir
-from courtline.sources.tables import read_table
+from courtline.sources.tables import read_table, save_and_reload
 
 SEASON_CONTAINER = "div_totals_stats"
 CONTRACT_CONTAINER = "div_player-contracts"
@@ -141,9 +140,9 @@ def first_extracted_rows(season_pages: DataFrame, n: int = 5) -> DataFrame:
 
 def page_extraction_diff(season_pages: DataFrame) -> DataFrame:
     """Player lines added, removed or changed between consecutive usable fetches of a url."""
-    ensure_checkpoint_dir(season_pages.sparkSession)
     # Both the fetch sequence and the rows come from one parse, saved once.
-    parsed = parsed_pages(season_pages, SEASON_CONTAINER, ["url", "season", "fetched_at"]).where("found").checkpoint()
+    parsed = save_and_reload(parsed_pages(season_pages, SEASON_CONTAINER, ["url", "season", "fetched_at"])
+                             .where("found"), "page_extraction_diff")
     seq = Window.partitionBy("url").orderBy("fetched_at", "page_id")
     fetches = parsed.select("page_id", "url", F.lead("page_id").over(seq).alias("next_page"))
     rows = season_rows(parsed.drop("fetched_at")).where(~F.col("Player").eqNullSafe(F.lit(LEAGUE_AVERAGE)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtline.session import shared_dir
+from courtline.session import job_dir, shared_dir
 from courtline.sources.versions import new_version
 
 
@@ -13,6 +13,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def save_and_reload(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared folder and read it back.
+
+    Cuts the lineage and pins nondeterministic columns: every later use reads the
+    same files, computed once (a checkpoint would compute the plan twice).
+    """
+    path = job_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def staging_view(df: DataFrame, view: str) -> DataFrame:
     """Create or replace a pass-through view over a source."""
     df.createOrReplaceTempView(view)
