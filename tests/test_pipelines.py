@@ -52,3 +52,16 @@ def test_elt_end_to_end_equals_fact_over_extracted_rows(spark, sf001, scratch):
     assert spark_rows(got) == spark_rows(want)
     assert got.count() > 0
     assert got.select("player").distinct().count() == got.count()
+
+
+def test_upsert_ignores_steps_of_another_state_layout(spark, odd, scratch):
+    state = f"{scratch}/upsert-old-layout"
+    totals = spark.read.parquet(f"{odd}/player_totals.parquet")
+    contracts = spark.read.parquet(f"{odd}/player_contracts.parquet")
+    first = upsert.load_sequence(totals, contracts, 2025)
+    first = [load for load in first if load["touched"] > 0][0]
+    # A finished step written in a different layout (here: a plain fact table).
+    marts.player_fact(totals, contracts).write.parquet(
+        f"{state}/step=000000-{first['table']}-{first['load_id']}-olderlay")
+    got = upsert.upsert_player_fact(spark, totals, contracts, state)
+    assert spark_rows(got) == spark_rows(marts.player_fact(totals, contracts))
