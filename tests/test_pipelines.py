@@ -27,9 +27,10 @@ def test_upsert_resumes_after_stop(spark, odd, scratch):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_player_fact_as_of_load(spark, request, which):
+def test_player_fact_as_of_load(spark, request, which, scratch):
     d = request.getfixturevalue(which)
-    assert_same(upsert.run_player_fact_as_of_load(spark, d), d, upsert.PLAYER_FACT_AS_OF_LOAD_SQL)
+    df = upsert.run_player_fact_as_of_load(spark, d, state_dir=f"{scratch}/as-of-{which}")
+    assert_same(df, d, upsert.PLAYER_FACT_AS_OF_LOAD_SQL)
 
 
 def test_elt_end_to_end_equals_fact_over_extracted_rows(spark, sf001, scratch):
