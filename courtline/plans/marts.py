@@ -12,17 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions import parse_money, per_game
-from courtline.operators.dedup import asc, desc, first_per_group
 from courtline.operators.relabel import distinct_count_over_one
 from courtline.schemas import CURRENT_SEASON, MULTI_TEAM_LABEL, SALARY_COLUMN
 from courtline.sources.tables import materialize_table, read_table
 
-# Which row of a player's season speaks for it: smallest team (total rows such as 2TM
-# first, NULL last), then the newest load, then more games, then more points.
-KEEP_ORDER = [asc("team"), desc("loaded_at"), desc("g"), desc("pts")]
-
 RATES = {"mpg": "mp", "ppg": "pts", "rpg": "trb", "apg": "ast", "spg": "stl", "bpg": "blk", "topg": "tov"}
-SUMMARY_COLUMNS = ["player", "age", "team", "pos", *RATES, "fg_pct", "fg3_pct", "ft_pct"]
 # Columns a kept row carries: everything the summaries, career totals and leader
 # boards read. Keeping the list short lets the scan read only these columns.
 KEPT_COLUMNS = ["age", "team", "pos", "g", "mp", "pts", "trb", "ast", "stl", "blk", "tov",
@@ -30,8 +24,12 @@ KEPT_COLUMNS = ["age", "team", "pos", "g", "mp", "pts", "trb", "ast", "stl", "bl
 
 
 def kept_pack(by: list[str], columns: list[str] = KEPT_COLUMNS):
-    """The struct whose minimum over a group is its kept row: the sort key first
-    (team with NULL last, newest load, more games, more points), then the payload."""
+    """The struct whose minimum over a group is its kept row.
+
+    The row that speaks for a player's season sorts first: smallest team (a traded
+    player's season total such as 2TM comes before team codes, NULL last), then the
+    newest load, more games, more points; the payload follows.
+    """
     payload = [c for c in columns if c not in by]
     return F.struct(
         F.struct(F.col("team").isNull(), F.col("team"), -F.unix_micros("loaded_at"),
