@@ -22,6 +22,7 @@ from courtline.session import job_dir
 from courtline.sources.files import csv_to_parquet, land_csv
 from courtline.sources.staged import load_by_name
 from courtline.sources.tables import materialize_table, read_table, staging_view
+from courtline.sources.versions import new_version
 
 STATS_DATASET, CONTRACTS_DATASET = "season_totals", "contracts"
 
@@ -48,19 +49,20 @@ def elt_end_to_end(spark: SparkSession, season_pages: DataFrame, contract_pages:
     landing, lake = f"{root}/landing", f"{root}/lake"
     stats = extract_season_totals(season_pages, season=run_year).drop("page_id", "url", "row_idx")
     contracts = extract_contracts(contract_pages).drop("page_id", "url", "row_idx")
-    land_csv(stats, landing, STATS_DATASET, run_year)
-    land_csv(contracts, landing, CONTRACTS_DATASET, run_year)
-    converted = csv_to_parquet(spark, landing, lake)
+    landed = [land_csv(stats, landing, STATS_DATASET, run_year),
+              land_csv(contracts, landing, CONTRACTS_DATASET, run_year)]
+    # Only this run's landings are converted, so files left by a stopped run in the
+    # same folder are never read again.
+    converted = csv_to_parquet(spark, landing, lake, sources=landed)
 
     totals = typed_load(*lake_as_staged(converted, STATS_DATASET), TOTALS_FIELDS, TOTALS_ALIASES, 1, loaded_at, True)
     salaries = typed_load(*lake_as_staged(converted, CONTRACTS_DATASET), CONTRACT_FIELDS, CONTRACT_ALIASES, 2,
                           loaded_at, False)
-    totals.write.parquet(f"{root}/tables/player_totals")
-    salaries.write.parquet(f"{root}/tables/player_contracts")
-    stg_totals = staging_view(spark.read.schema(totals.schema).parquet(f"{root}/tables/player_totals"),
-                              "stg_player_totals")
-    stg_contracts = staging_view(spark.read.schema(salaries.schema).parquet(f"{root}/tables/player_contracts"),
-                                 "stg_player_contracts")
+    totals_path, salaries_path = new_version(f"{root}/tables/player_totals"), new_version(f"{root}/tables/player_contracts")
+    totals.write.parquet(totals_path)
+    salaries.write.parquet(salaries_path)
+    stg_totals = staging_view(spark.read.schema(totals.schema).parquet(totals_path), "stg_player_totals")
+    stg_contracts = staging_view(spark.read.schema(salaries.schema).parquet(salaries_path), "stg_player_contracts")
     return materialize_table(player_fact(stg_totals, stg_contracts, run_year, salary_column), fact_table)
 
 

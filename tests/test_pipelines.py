@@ -66,3 +66,16 @@ def test_upsert_ignores_steps_of_another_state_layout(spark, odd, scratch):
         f"{state}/step=000000-{first['table']}-{first['load_id']}-olderlay")
     got = upsert.upsert_player_fact(spark, totals, contracts, state)
     assert spark_rows(got) == spark_rows(marts.player_fact(totals, contracts))
+
+
+def test_elt_rerun_after_a_stop_gives_the_same_fact_table(spark, sf0001, scratch):
+    pages_s = spark.read.parquet(f"{sf0001}/season_pages.parquet")
+    pages_c = spark.read.parquet(f"{sf0001}/contract_pages.parquet")
+    first = spark_rows(pipeline.elt_end_to_end(spark, pages_s, pages_c, f"{scratch}/elt-a", fact_table="elt_a"))
+    # The stop: a run that landed the stats and nothing else, in the folder the rerun
+    # reuses. Its points are made up (99999) so that reading it again would show.
+    from courtline.sources.files import land_csv
+    stale = pages.extract_season_totals(pages_s).drop("page_id", "url", "row_idx").withColumn("PTS", F.lit("99999"))
+    land_csv(stale, f"{scratch}/elt-b/landing", "season_totals", 2025)
+    rerun = spark_rows(pipeline.elt_end_to_end(spark, pages_s, pages_c, f"{scratch}/elt-b", fact_table="elt_a"))
+    assert first == rerun and len(first) > 0
