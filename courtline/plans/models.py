@@ -24,6 +24,7 @@ from courtline.plans.history import season_summary_history
 from courtline.plans.marts import player_fact, season_summary
 from courtline.schemas import CURRENT_SEASON, SALARY_COLUMN
 from courtline.session import job_dir
+from courtline.sources.versions import new_version
 from courtline.sources.tables import read_table
 
 RATE_COLUMNS = list(marts.RATES)
@@ -53,7 +54,7 @@ def nearest_players(points: DataFrame, k: int = 5, cell_target: int = 16, work_d
     under the shared folder by default), which also keeps the lineage short.
     """
     spark = points.sparkSession
-    work = work_dir or job_dir(spark, "nearest_players")
+    work = new_version(work_dir) if work_dir else job_dir(spark, "nearest_players")
     by_vector = Window.partitionBy(*RATE_COLUMNS).orderBy("player")
     names = (points.withColumn("_rn", F.row_number().over(by_vector)).where(F.col("_rn") <= k + 1)
                    .drop("_rn"))
