@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions import parse_money, per_game
-from courtline.operators.relabel import distinct_count_over_one
+from courtline.operators.relabel import distinct_count_over_one, relabel_multi_value
 from courtline.schemas import CURRENT_SEASON, MULTI_TEAM_LABEL, SALARY_COLUMN
 from courtline.sources.tables import materialize_table, read_table
 
@@ -47,8 +47,8 @@ def unpack_kept(agg: DataFrame, by: list[str], label: str = MULTI_TEAM_LABEL,
                 columns: list[str] = KEPT_COLUMNS) -> DataFrame:
     """Kept-row columns from the aggregates, ``team`` relabeled for several teams."""
     payload = [c for c in columns if c not in by]
-    team = F.when(F.col("_team_min") < F.col("_team_max"), F.lit(label)).otherwise(F.col("_kept.v.team"))
-    return agg.select(*by, *[(team if c == "team" else F.col("_kept.v")[c]).alias(c) for c in payload])
+    unpacked = agg.select(*by, *[F.col("_kept.v")[c].alias(c) for c in payload], "_team_min", "_team_max")
+    return relabel_multi_value(unpacked, "team", label)
 
 
 def kept_rows(totals: DataFrame, by: list[str], label: str = MULTI_TEAM_LABEL,
