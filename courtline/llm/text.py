@@ -38,6 +38,12 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
+def words(text: Column) -> Column:
+    """The words of a text as an array: runs of letters, digits and non-ASCII characters, lower-cased."""
+    parts = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    return F.filter(parts, lambda word: word != "")
+
+
 @dataclass
 class Chunk:
     """Consecutive rows of a text column: ``data[offsets[i]:offsets[i + 1]]`` is row ``first + i``."""
