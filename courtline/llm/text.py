@@ -12,9 +12,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtline.operators.joins import broadcast_if_small
 from courtline.session import ship_by_value
 
 CHUNK_BYTES = 1 << 18
@@ -38,6 +39,12 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
+def texts_of(keyed: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row (``key``, ``text``) for every key of ``keys``, however many rows hold that text."""
+    wanted = broadcast_if_small(keys.select("key").distinct())
+    return keyed.join(wanted, "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
+
+
 def words(text: Column) -> Column:
     """The words of a text as an array: runs of letters, digits and non-ASCII characters, lower-cased."""
     parts = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
