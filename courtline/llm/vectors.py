@@ -26,7 +26,7 @@ from courtline.session import ship_by_value
 from courtline.sources.tables import read_table, save_and_reload
 
 COSINE = 0.95
-SHARD_ROWS = 8_192
+SHARD_VALUES = 1 << 21  # numbers in a shard: 32,768 vectors of 64 values
 NEIGHBOURS = 12
 CANDIDATES = 32
 LAYER_SHARE = 16  # every layer holds about one in so many vectors of the one below
@@ -145,7 +145,7 @@ class Graph:
         beam, fast = beam or self.beam, queries.astype(np.float32)
         while len(todo):
             again = []
-            size = max(1, min(BLOCK, (1 << 22) // len(self.x), (1 << 18) // beam))
+            size = max(1, min(BLOCK, (1 << 24) // len(self.x), (1 << 18) // beam))
             for start in range(0, len(todo), size):
                 block = todo[start:start + size]
                 found, score = self.search(fast[block], beam)
@@ -217,7 +217,7 @@ def _search(keys: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
 
 
 def near_duplicate_vectors(vectors: DataFrame, vector: str = "embedding", row_id: str = "vec_id",
-                           shard_rows: int = SHARD_ROWS) -> DataFrame:
+                           shard_values: int = SHARD_VALUES) -> DataFrame:
     """One row per vector: its id, ``n_links`` (other rows with a cosine of at least ``COSINE``),
     ``component_id`` (the smallest id reachable over links, its own included) and ``kept``.
 
@@ -233,7 +233,7 @@ def near_duplicate_vectors(vectors: DataFrame, vector: str = "embedding", row_id
     distinct = save_and_reload(keyed.where("key is not null").groupBy("key").agg(
         F.first("vector").alias("vector"), F.count(F.lit(1)).alias("copies"), F.min("row").alias("row"))
         .withColumn("id", F.monotonically_increasing_id()).withColumn("size", F.size("vector")), "distinct_vectors")
-    sizes = {r["size"]: math.ceil(r["n"] / shard_rows) for r in distinct.groupBy("size").agg(F.count(F.lit(1)).alias("n")).collect()}
+    sizes = {r["size"]: math.ceil(r["n"] * r["size"] / shard_values) for r in distinct.groupBy("size").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
         edges = distinct.select(F.col("id").alias("a"), F.col("id").alias("b"), F.lit(0).alias("links"))
     else:
