@@ -54,8 +54,7 @@ def stat_consistency_check(totals: DataFrame) -> DataFrame:
 
 def total_row_consistency(totals: DataFrame) -> DataFrame:
     """Compare each season-total row with the sum of the same load's team rows."""
-    rows = (totals.where(F.col("player").isNotNull())
-                  .select("player", "season", "load_id", "team", "g", "pts").distinct())
+    rows = totals.where(F.col("player").isNotNull()).distinct()  # whole rows: players may share a name and totals
     group = ["player", "season", "load_id"]
     totals_rows = rows.where(is_total_label("team"))
     team_sums = (rows.where(F.col("team").isNotNull() & ~is_total_label("team"))
@@ -134,7 +133,7 @@ STAT_CONSISTENCY_CHECK_SQL = "\nUNION ALL\n".join(
     for name, cond in RULES.items())
 
 TOTAL_ROW_CONSISTENCY_SQL = """
-WITH d AS (SELECT DISTINCT player, season, load_id, team, g, pts FROM player_totals WHERE player IS NOT NULL),
+WITH d AS (SELECT DISTINCT * FROM player_totals WHERE player IS NOT NULL),
 t AS (SELECT * FROM d WHERE regexp_matches(team, '^[0-9]TM$')),
 s AS (SELECT player, season, load_id, count(*) AS n_team_rows, sum(g)::BIGINT AS g_sum, sum(pts)::BIGINT AS pts_sum
       FROM d WHERE team IS NOT NULL AND NOT regexp_matches(team, '^[0-9]TM$') GROUP BY player, season, load_id)

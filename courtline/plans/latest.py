@@ -65,9 +65,8 @@ def stat_changes_between_loads(totals: DataFrame, columns: list[str] = CHANGE_CO
     """Column-level differences between consecutive loads of each player-season-team line."""
     rows = totals.where(F.col("player").isNotNull() & F.col("team").isNotNull()).distinct()
     per_load = Window.partitionBy(*TOTALS_KEY, "load_id")
-    rows = rows.withColumn("_n", F.count(F.lit(1)).over(per_load))
-    clean_keys = rows.groupBy(*TOTALS_KEY).agg(F.max("_n").alias("_max_n")).where(F.col("_max_n") == 1)
-    rows = rows.join(clean_keys, TOTALS_KEY, "left_semi").drop("_n")
+    most = F.max("_n").over(Window.partitionBy(*TOTALS_KEY))  # a window also groups NULL seasons
+    rows = rows.withColumn("_n", F.count(F.lit(1)).over(per_load)).withColumn("_most", most).where("_most = 1")
     by_time = Window.partitionBy(*TOTALS_KEY).orderBy("loaded_at", "load_id")
     paired = rows.select(*TOTALS_KEY, F.col("load_id").alias("to_load"),
                          F.lag("load_id").over(by_time).alias("from_load"),
