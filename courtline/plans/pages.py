@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtline.functions import last_n_seasons
 from courtline.operators.dedup import desc, first_per_group
 from courtline.schemas import CONTRACT_FIELDS, CURRENT_SEASON, TOTALS_FIELDS
 from courtline.sources import html_tables as H
@@ -67,11 +66,10 @@ def latest_page_fetches(season_pages: DataFrame, contract_pages: DataFrame) -> D
     out = []
     for pages, cid in [(season_pages, SEASON_CONTAINER), (contract_pages, CONTRACT_CONTAINER)]:
         fetches = H.parse_pages(pages, cid, keep=["url", "fetched_at"]).select("page_id", "url", "fetched_at", "found")
-        usable = fetches.where("found")
-        latest = first_per_group(usable, ["url"], [desc("fetched_at"), desc("page_id")], ["page_id", "fetched_at"])
-        counts = fetches.groupBy("url").agg(F.count(F.lit(1)).alias("n_fetches"),
-                                            F.count(F.when(F.col("found"), 1)).alias("n_usable"))
-        out.append(counts.join(latest, "url", "left").select("url", "page_id", "fetched_at", "n_fetches", "n_usable"))
+        per_url = fetches.groupBy("url").agg(
+            F.max(F.when(F.col("found"), F.struct("fetched_at", "page_id"))).alias("newest"),
+            F.count(F.lit(1)).alias("n_fetches"), F.count(F.when(F.col("found"), 1)).alias("n_usable"))
+        out.append(per_url.select("url", "newest.page_id", "newest.fetched_at", "n_fetches", "n_usable"))
     return out[0].unionByName(out[1])
 
 
@@ -94,7 +92,7 @@ def extract_season_totals(season_pages: DataFrame, season: int = CURRENT_SEASON,
                           n_seasons: int = SEASONS_EXTRACTED) -> DataFrame:
     """Rows of the newest usable fetch of every page of the last ``n_seasons``
     seasons, named by the page titles plus ``Year``, without league averages."""
-    wanted = season_pages.where(F.array_contains(last_n_seasons(F.lit(season), n_seasons), F.col("season")))
+    wanted = season_pages.where(F.col("season").between(season - n_seasons + 1, season))
     parsed = parsed_pages(wanted, SEASON_CONTAINER, ["url", "season", "fetched_at"])
     rows = season_rows(latest_usable(parsed))
     return rows.where(~F.col("Player").eqNullSafe(F.lit(LEAGUE_AVERAGE)))
