@@ -45,3 +45,17 @@ def test_replacing_a_table_keeps_older_files(spark, scratch):
     assert second.count() == 5 and spark.table("replaced_t").where("v = 'b'").count() == 5
     import glob
     assert len(glob.glob(f"{scratch}/tables/t/v=*")) == 2
+
+
+def test_csv_fields_of_any_length_survive_conversion(spark, scratch):
+    long_text = "made up, " * 40_000  # 360,000 characters
+    files.write_csv(spark.createDataFrame([(long_text, "x")], "a string, b string"), f"{scratch}/long/one")
+    out = files.csv_to_parquet(spark, f"{scratch}/long", f"{scratch}/long-lake")
+    assert [r.cells for r in out.collect()] == [[long_text, "x"]]
+
+
+def test_csv_batches_keep_line_numbers(spark, scratch):
+    n = 3 * files.RECORDS_PER_BATCH + 1
+    files.write_csv(spark.range(n).coalesce(1), f"{scratch}/numbered/one")
+    out = files.csv_to_parquet(spark, f"{scratch}/numbered", f"{scratch}/numbered-lake")
+    assert out.where("cells[0] = cast(line_no - 1 as string)").count() == n
