@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame, per_core: int = 2) -> DataFrame:
+def spread(df: DataFrame, per_core: int = 2, scan: DataFrame | None = None) -> DataFrame:
     """Round-robin ``df`` over ``per_core`` partitions per core when its scan yields
     fewer partitions than cores (a small or single-row-group input); a wide input is
-    returned as is, so a large scan is never shuffled for this."""
+    returned as is, so a large scan is never shuffled for this. Pass the table that
+    ``df`` filters as ``scan``, so that counting partitions runs no join."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if (df if scan is None else scan).rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores * per_core)

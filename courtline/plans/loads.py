@@ -1,9 +1,11 @@
 """Loading staged files into the typed tables, and auditing the stage and its loads.
 
-Typed rows are written into a folder per table, partitioned by file version
-(``file_id``) with dynamic partition overwrite: a retried load replaces its own
-partition instead of adding rows twice. Each run of a registered query writes into a
-new folder under the session's shared folder unless a folder is passed.
+A typed table is a folder of run folders, with the file version (``file_id``) as a
+column. Each run appends one folder, which counts only once it is complete, and skips
+the versions that complete folders already hold. So a run that stops half-way adds
+nothing, its retry loses nothing, and the number of files does not depend on the number
+of versions. Each call writes into a new table under the session's shared folder unless
+a folder is passed.
 """
 
 from __future__ import annotations
@@ -14,10 +16,9 @@ from pyspark.sql import types as T
 
 from courtline.operators.dedup import desc, first_per_group
 from courtline.schemas import CONTRACTS_SCHEMA, TOTALS_SCHEMA
-from courtline.session import job_dir, path_exists
-from courtline.sources.versions import new_version, partition_values
+from courtline.session import job_dir
 from courtline.sources import staged
-from courtline.sources.tables import read_table
+from courtline.sources.tables import append_run, read_runs, read_table, save_and_reload
 
 LOADED_STATUSES = ["LOADED", "PARTIALLY_LOADED"]
 TABLE_NAMES = {staged.STATS: "PLAYER_TOTALS", staged.SALARIES: "PLAYER_CONTRACTS"}
@@ -27,18 +28,14 @@ def _with_file_id(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField("file_id", T.LongType(), True), *schema.fields])
 
 
-def write_versions(df: DataFrame, root: str) -> None:
-    """Append the file versions in ``df`` that ``root`` does not hold yet, one
-    ``file_id`` partition each. A version already written (by a run that stopped
-    before recording it) is kept as it is, so a retry neither duplicates nor deletes."""
-    written = [int(v) for v in partition_values(df.sparkSession, root, "file_id")]
-    todo = df.where(~F.col("file_id").isin(written)) if written else df
-    todo.write.mode("append").partitionBy("file_id").parquet(root)
+def write_versions(df: DataFrame, root: str, schema: T.StructType) -> None:
+    """Append the file versions in ``df`` that ``root`` does not hold yet as one run."""
+    written = read_versions(df.sparkSession, root, schema).select("file_id").distinct()
+    append_run(df.join(written, "file_id", "left_anti"), root)
 
 
 def read_versions(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    s = _with_file_id(schema)
-    return spark.read.schema(s).parquet(root).select(*s.names)
+    return read_runs(spark, root, _with_file_id(schema))
 
 
 def staged_file_inventory(files: DataFrame) -> DataFrame:
@@ -70,18 +67,14 @@ def run_load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
                                read_table(spark, tables_dir, "load_history"))
 
 
-def _report(rejected: DataFrame, root: str) -> None:
-    rejected.write.mode("append").parquet(root)
-
-
 def run_load_stats_by_name(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     """Append the newest stats versions to the typed totals table (whole-file
     rejection), report rejected versions, and return the rows appended."""
     target_dir = target_dir or job_dir(spark, "load_stats_by_name")
     accepted, rejected = staged.load_stats(read_table(spark, tables_dir, "landed_files"),
                                            read_table(spark, tables_dir, "landed_rows"))
-    write_versions(accepted.drop("line_no"), f"{target_dir}/player_totals")
-    _report(rejected, f"{target_dir}/rejected_files")
+    write_versions(accepted.drop("line_no"), f"{target_dir}/player_totals", TOTALS_SCHEMA)
+    append_run(rejected, f"{target_dir}/rejected_files")
     return read_versions(spark, f"{target_dir}/player_totals", TOTALS_SCHEMA)
 
 
@@ -90,8 +83,8 @@ def run_load_contracts_by_name(spark: SparkSession, tables_dir: str, target_dir:
     target_dir = target_dir or job_dir(spark, "load_contracts_by_name")
     accepted, rejected = staged.load_contracts(read_table(spark, tables_dir, "landed_files"),
                                                read_table(spark, tables_dir, "landed_rows"))
-    write_versions(accepted.drop("line_no"), f"{target_dir}/player_contracts")
-    _report(rejected, f"{target_dir}/rejected_files")
+    write_versions(accepted.drop("line_no"), f"{target_dir}/player_contracts", CONTRACTS_SCHEMA)
+    append_run(rejected, f"{target_dir}/rejected_files")
     return read_versions(spark, f"{target_dir}/player_contracts", CONTRACTS_SCHEMA)
 
 
@@ -100,17 +93,8 @@ def run_quarantine_bad_stat_records(spark: SparkSession, tables_dir: str, target
     target_dir = target_dir or job_dir(spark, "quarantine_bad_stat_records")
     good, bad = staged.quarantine(read_table(spark, tables_dir, "landed_files"),
                                   read_table(spark, tables_dir, "landed_rows"))
-    write_versions(good.drop("line_no"), f"{target_dir}/player_totals")
-    out = new_version(f"{target_dir}/quarantine")
-    bad.write.parquet(out)
-    return spark.read.schema(bad.schema).parquet(out)
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The Parquet folder at ``path``, or no rows when nothing was written there yet."""
-    if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+    write_versions(good.drop("line_no"), f"{target_dir}/player_totals", TOTALS_SCHEMA)
+    return save_and_reload(bad, "quarantined_records", f"{target_dir}/quarantine")
 
 
 def load_new_files(spark: SparkSession, files: DataFrame, rows: DataFrame, history: DataFrame,
@@ -119,14 +103,14 @@ def load_new_files(spark: SparkSession, files: DataFrame, rows: DataFrame, histo
 
     ``history`` is the warehouse's load history; this job's own records are kept in
     ``<target_dir>/history`` and count as history too, so a second run loads nothing.
-    Data is written before its history row, per version with partition overwrite, so
-    a run stopped in between and restarted writes no row twice.
+    Data is written before its history rows, and versions already written are skipped,
+    so a run stopped in between and restarted writes no row twice.
     """
     run_id = run_id or job_dir(spark, "run").rsplit("/", 1)[-1]
     history_cols = ["load_id", "path", "size_bytes", "modified_at", "table_name", "loaded_at", "row_count", "status"]
     ledger_path = f"{target_dir}/history"
     ledger = history.select(*history_cols)
-    ledger = ledger.unionByName(_read_or_empty(spark, ledger_path, ledger.schema))
+    ledger = ledger.unionByName(read_runs(spark, ledger_path, ledger.schema))
     version = ["path", "size_bytes", "modified_at"]
     done = ledger.where(F.col("status").isin(LOADED_STATUSES)).select(*version).distinct()
     stage = staged.newest_versions(files)
@@ -138,10 +122,9 @@ def load_new_files(spark: SparkSession, files: DataFrame, rows: DataFrame, histo
             (staged.SALARIES, staged.CONTRACT_FIELDS, staged.CONTRACT_ALIASES, "player_contracts", True)]:
         todo = pending.where(F.col("dataset") == dataset)
         accepted, rejected = staged.load_by_name(todo, rows, fields, aliases, empty_as_null=not keep_empty)
-        write_versions(accepted.drop("line_no"), f"{target_dir}/{table}")
         schema = TOTALS_SCHEMA if dataset == staged.STATS else CONTRACTS_SCHEMA
-        written = (read_versions(spark, f"{target_dir}/{table}", schema).groupBy("file_id")
-                        .agg(F.count(F.lit(1)).alias("_written")))
+        write_versions(accepted.drop("line_no"), f"{target_dir}/{table}", schema)
+        written = accepted.groupBy("file_id").agg(F.count(F.lit(1)).alias("_written"))
         rejected_ids = rejected.select("file_id", F.lit(True).alias("_rejected"))
         outcomes.append(
             todo.join(rejected_ids, "file_id", "left").join(written, "file_id", "left")
@@ -164,7 +147,7 @@ def load_new_files(spark: SparkSession, files: DataFrame, rows: DataFrame, histo
         "path", "size_bytes", "modified_at", F.element_at(table_name, F.col("dataset")).alias("table_name"),
         F.current_timestamp().alias("loaded_at"), F.col("rows_loaded").alias("row_count"),
         F.when(F.col("action") == "loaded", "LOADED").otherwise("LOAD_FAILED").alias("status"))
-    new_history.write.mode("append").parquet(ledger_path)
+    append_run(new_history, ledger_path)
     return outcome.select("path", "file_id", "dataset", "action", "rows_loaded")
 
 
@@ -199,8 +182,8 @@ def _convert_sql(name: str, dtype: T.DataType, empty_as_null: bool) -> str:
         return f"NULLIF({name}, '')" if empty_as_null else name
     t = f"NULLIF(regexp_replace({name}, '^\\s+|\\s+$', '', 'g'), '')"
     if isinstance(dtype, T.LongType):
-        d = f"TRY_CAST({t} AS DECIMAL(38,6))"
-        return f"CASE WHEN {d} = floor({d}) THEN TRY_CAST({d} AS BIGINT) END"
+        return (f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]*(\\.0*)?') "
+                f"THEN TRY_CAST(TRY_CAST({t} AS DECIMAL(38,6)) AS BIGINT) END")
     return f"TRY_CAST({t} AS DECIMAL({dtype.precision},{dtype.scale}))"
 
 

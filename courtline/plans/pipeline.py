@@ -3,7 +3,8 @@ materialized player fact table.
 
 Stages: extract both page tables, land each dataset as CSV under the run year,
 convert the landed CSV to Parquet, load the Parquet by column name into empty typed
-tables (one load each), put staging views over them, and replace the fact table.
+tables (one load each), put staging views over them, and replace the fact table. A
+dataset with a value that does not convert stops the run before the fact table changes.
 Every file lands in a new run folder, and each stage overwrites only what the run
 itself wrote, so a run restarted after a stop produces the same fact table.
 """
@@ -21,23 +22,35 @@ from courtline.schemas import CONTRACT_ALIASES, CONTRACT_FIELDS, CURRENT_SEASON,
 from courtline.session import job_dir
 from courtline.sources.files import csv_to_parquet, land_csv
 from courtline.sources.staged import load_by_name
-from courtline.sources.tables import materialize_table, read_table, staging_view
+from courtline.sources.tables import materialize_table, read_table, save_and_reload, staging_view
 from courtline.sources.versions import new_version
 
 STATS_DATASET, CONTRACTS_DATASET = "season_totals", "contracts"
 
 
-def lake_as_staged(lake: DataFrame, dataset: str) -> tuple[DataFrame, DataFrame]:
-    """Converted files as staged versions (file_id, path, columns) and records."""
-    mine = lake.where(F.col("path").startswith(dataset + "/"))
-    mine = mine.withColumn("file_id", F.xxhash64("path"))
-    files = mine.groupBy("file_id", "path").agg(F.first("header").alias("columns"))
+class DatasetRejected(ValueError):
+    """A landed dataset holds a value that its table's column cannot take."""
+
+
+def lake_as_staged(lake: DataFrame, dataset: str, load_id: int) -> tuple[DataFrame, DataFrame]:
+    """A converted landing as one staged version (file_id, columns) and its records.
+    A landing's part files share one header; how many there are means nothing."""
+    mine = lake.where(F.col("path").startswith(dataset + "/")).withColumn("file_id", F.lit(load_id).cast("bigint"))
+    files = mine.groupBy("file_id").agg(F.first("header").alias("columns"))
     return files, mine.select("file_id", "line_no", "cells")
 
 
-def typed_load(files: DataFrame, rows: DataFrame, fields, aliases, load_id: int, loaded_at: datetime,
-               empty_as_null: bool) -> DataFrame:
-    accepted, _ = load_by_name(files, rows, fields, aliases, empty_as_null=empty_as_null)
+def typed_load(lake: DataFrame, dataset: str, fields, aliases, load_id: int, loaded_at: datetime,
+               empty_as_null: bool, rejected_dir: str) -> DataFrame:
+    """The dataset's rows in table types. One bad value rejects the dataset: the
+    rejection is saved under ``rejected_dir`` and raised."""
+    files, rows = lake_as_staged(lake, dataset, load_id)
+    accepted, rejected = load_by_name(files, rows, fields, aliases, empty_as_null=empty_as_null)
+    report = save_and_reload(rejected.select(F.lit(dataset).alias("dataset"), "bad_records", "first_bad_column"),
+                             "rejected_datasets", rejected_dir).first()
+    if report:
+        raise DatasetRejected(f"{dataset}: {report.bad_records} records do not convert, "
+                              f"first column {report.first_bad_column}")
     return accepted.drop("file_id", "line_no").select(
         "*", F.lit(load_id).cast("bigint").alias("load_id"), F.lit(loaded_at).cast("timestamp").alias("loaded_at"))
 
@@ -55,9 +68,9 @@ def elt_end_to_end(spark: SparkSession, season_pages: DataFrame, contract_pages:
     # same folder are never read again.
     converted = csv_to_parquet(spark, landing, lake, sources=landed)
 
-    totals = typed_load(*lake_as_staged(converted, STATS_DATASET), TOTALS_FIELDS, TOTALS_ALIASES, 1, loaded_at, True)
-    salaries = typed_load(*lake_as_staged(converted, CONTRACTS_DATASET), CONTRACT_FIELDS, CONTRACT_ALIASES, 2,
-                          loaded_at, False)
+    totals = typed_load(converted, STATS_DATASET, TOTALS_FIELDS, TOTALS_ALIASES, 1, loaded_at, True, f"{root}/rejected")
+    salaries = typed_load(converted, CONTRACTS_DATASET, CONTRACT_FIELDS, CONTRACT_ALIASES, 2, loaded_at, False,
+                          f"{root}/rejected")
     totals_path, salaries_path = new_version(f"{root}/tables/player_totals"), new_version(f"{root}/tables/player_contracts")
     totals.write.parquet(totals_path)
     salaries.write.parquet(salaries_path)

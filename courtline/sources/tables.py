@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from courtline.session import job_dir, shared_dir
-from courtline.sources.versions import new_version
+from courtline.sources.versions import complete_versions, new_version
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -13,17 +14,30 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def save_and_reload(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` once to a new folder under the shared folder and read it back.
+def save_and_reload(df: DataFrame, job: str, base: str | None = None) -> DataFrame:
+    """Write ``df`` once to a new folder, under ``base`` or the shared folder's folder
+    for ``job``, and read it back.
 
     Cuts the lineage and pins nondeterministic columns: every later use reads the
     same files, computed once (a checkpoint would compute the plan twice).
     """
-    path = job_dir(df.sparkSession, job)
+    path = new_version(base) if base else job_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def append_run(df: DataFrame, root: str) -> None:
+    """Append ``df`` to the table under ``root`` as one new run folder. The folder
+    counts once it is complete, so a run that stops half-way adds nothing."""
+    df.write.parquet(new_version(root))
+
+
+def read_runs(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The rows of every complete run folder under ``root``; none before the first."""
+    folders = complete_versions(spark, root)
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
 def staging_view(df: DataFrame, view: str) -> DataFrame:
     """Create or replace a pass-through view over a source."""
     df.createOrReplaceTempView(view)

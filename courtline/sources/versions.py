@@ -49,6 +49,12 @@ def latest_version(spark: SparkSession, base: str) -> str | None:
     return None
 
 
+def complete_versions(spark: SparkSession, base: str) -> list[str]:
+    """Every complete version folder under ``base``, oldest first."""
+    paths = [f"{base.rstrip('/')}/{name}" for name in subfolders(spark, base, "v=")]
+    return [p for p in paths if is_complete(spark, p)]
+
+
 def partition_values(spark: SparkSession, root: str, column: str) -> list[str]:
     """Values of the ``column=value`` folders directly under ``root``."""
     return [name.split("=", 1)[1] for name in subfolders(spark, root, f"{column}=")]

@@ -1,46 +1,86 @@
 """Loading staged stats file versions continuously, each version exactly once.
 
-File versions (rows of the staged-file listing) arrive as a file stream; every
-micro-batch loads the stats versions it brings, superseded versions included, under
-the by-name conversion and whole-file rejection rules, and appends them to the typed
-totals table partitioned by version with dynamic partition overwrite. The records of
-a version are looked up in the record table when its version row arrives. A replayed
-batch rewrites the same partitions, and the checkpoint keeps progress across restarts.
-Rejected versions are reported per batch.
+The staged-file listing and the record table arrive as two file streams, in any order.
+Every micro-batch converts the records whose version is known, superseded versions
+included, and appends them to the typed table; records that came before their version
+wait in a folder for a later batch. A version with a value that does not convert is
+rejected whole: the table keeps its records with their bad cells marked, and readers
+leave the version out, also when the bad value comes in a later batch than the rest.
+
+Each batch writes new folders under its own number and reads only what earlier batches
+completed, so a batch that is run again after a stop gives the same rows once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtline.plans import loads
-from courtline.plans.loads import read_versions, write_versions
-from courtline.schemas import TOTALS_ALIASES, TOTALS_FIELDS, TOTALS_SCHEMA
+from courtline.schemas import TOTALS_ALIASES, TOTALS_FIELDS
 from courtline.session import job_dir, stream_reader_for
-from courtline.sources.versions import new_version
-from courtline.sources.staged import STATS, load_by_name
+from courtline.sources.staged import STATS, staged_text, typed_records
+from courtline.sources.versions import latest_version, new_version, partition_values
+
+VERSION = "file_id bigint, dataset string, columns array<string>"
+RECORD = "file_id bigint, line_no bigint, cells array<string>"
+TYPED = T.StructType([
+    T.StructField("file_id", T.LongType()), *[T.StructField(name, dtype) for name, dtype, *_ in TOTALS_FIELDS],
+    T.StructField("_bad", T.ArrayType(T.StructType([T.StructField("column", T.StringType()),
+                                                    T.StructField("value", T.StringType())])))])
+
+
+def read_batches(spark: SparkSession, root: str, schema, numbers: list[int] | None = None) -> DataFrame:
+    """The rows of the given batches (all by default), each from its newest complete folder."""
+    wanted = [int(n) for n in partition_values(spark, root, "batch")] if numbers is None else numbers
+    folders = [f for n in wanted if (f := latest_version(spark, f"{root}/batch={n}"))]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
 
+def load_batch(arrived: DataFrame, out_dir: str, batch_id: int) -> None:
+    spark = arrived.sparkSession
+    arrived = arrived.persist()
 
-def load_batch(versions: DataFrame, rows: DataFrame, out_dir: str, batch_id: int) -> None:
-    stats = versions.where(F.col("dataset") == STATS)
-    accepted, rejected = load_by_name(stats, rows, TOTALS_FIELDS, TOTALS_ALIASES)
-    write_versions(accepted.drop("line_no"), f"{out_dir}/player_totals")
-    rejected.write.parquet(new_version(f"{out_dir}/rejected/batch={batch_id}"))
+    def save(df: DataFrame, name: str) -> None:
+        df.write.parquet(new_version(f"{out_dir}/{name}/batch={batch_id}"))
+
+    save(arrived.where(F.col("columns").isNotNull()).select("file_id", "dataset", "columns"), "versions")
+    versions = read_batches(spark, f"{out_dir}/versions", VERSION)
+    records = (arrived.where(F.col("cells").isNotNull()).select("file_id", "line_no", "cells")
+                      .unionByName(read_batches(spark, f"{out_dir}/waiting", RECORD, [batch_id - 1])))
+    text = staged_text(versions.where(F.col("dataset") == STATS), records, TOTALS_FIELDS, TOTALS_ALIASES)
+    save(typed_records(text, TOTALS_FIELDS).select(*TYPED.names), "player_totals")
+    save(records.join(versions.select("file_id"), "file_id", "left_anti"), "waiting")
+    arrived.unpersist()
+
+
+def loaded_and_rejected(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of the accepted versions, and the rejected versions with their bad records."""
+    typed = read_batches(spark, f"{out_dir}/player_totals", TYPED)
+    rejected = typed.where(F.size("_bad") > 0).groupBy("file_id").agg(F.count(F.lit(1)).alias("bad_records"))
+    return typed.join(rejected, "file_id", "left_anti").drop("_bad"), rejected
 
 
 def stream_load_staged_files(spark: SparkSession, files_path: str, rows_path: str, out_dir: str,
                              files_per_batch: int | None = None) -> DataFrame:
-    """Run the stream over the versions available now, then return the typed rows loaded."""
-    schema = spark.read.parquet(files_path).schema
-    reader, location = stream_reader_for(spark, files_path, schema, files_per_batch)
-    rows = spark.read.parquet(rows_path)
-    query = (reader.parquet(location).writeStream
-             .foreachBatch(lambda df, batch_id: load_batch(df, rows, out_dir, batch_id))
+    """Load what has arrived by now, report the rejected versions in
+    ``<out_dir>/rejected``, and return the typed rows loaded so far."""
+
+    def arrivals(path: str) -> DataFrame:
+        reader, location = stream_reader_for(spark, path, spark.read.parquet(path).schema, files_per_batch)
+        return reader.parquet(location)
+
+    versions = arrivals(files_path).select("file_id", "dataset", "columns")
+    records = arrivals(rows_path).select("file_id", "line_no", "cells")
+    query = (versions.unionByName(records, allowMissingColumns=True).writeStream
+             .foreachBatch(lambda df, batch_id: load_batch(df, out_dir, batch_id))
              .option("checkpointLocation", f"{out_dir}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_versions(spark, f"{out_dir}/player_totals", TOTALS_SCHEMA)
+    loaded, rejected = loaded_and_rejected(spark, out_dir)
+    rejected.write.parquet(new_version(f"{out_dir}/rejected"))
+    return loaded
 
 
 def run_stream_load_staged_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

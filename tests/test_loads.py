@@ -1,6 +1,12 @@
+import glob
+
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtline.plans import loads
+from courtline.schemas import TOTALS_SCHEMA
+from courtline.sources.staged import convert_text
 from tests.sql_check import assert_same
 
 CASES = [
@@ -53,3 +59,32 @@ def test_restart_after_stop_writes_no_row_twice(spark, odd, scratch):
     again = loads.load_new_files(spark, *tables, target).collect()
     assert any(r.action == "loaded" for r in again)
     assert spark.read.parquet(f"{target}/player_totals").count() == rows
+
+
+def test_half_written_run_counts_for_nothing_and_its_versions_load_once(spark, odd, scratch):
+    target = f"{scratch}/half-written"
+    whole = loads.run_load_stats_by_name(spark, odd)
+    version = whole.first().file_id
+    # The stop: some of one version's rows written, the run never completed.
+    part = f"{target}/player_totals/v=20000101T000000000000-stopped"
+    whole.where(F.col("file_id") == version).limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs",
+                                                                   "false").parquet(part)
+    assert not glob.glob(f"{part}/_SUCCESS")
+    assert_same(loads.run_load_stats_by_name(spark, odd, target), odd, loads.LOAD_STATS_BY_NAME_SQL)
+    assert_same(loads.run_load_stats_by_name(spark, odd, target), odd, loads.LOAD_STATS_BY_NAME_SQL)
+
+
+def test_number_of_files_does_not_grow_with_versions(spark, scratch):
+    rows = spark.range(400).select((F.col("id") % 200).alias("file_id"),
+                                   *[F.lit(None).cast(f.dataType).alias(f.name) for f in TOTALS_SCHEMA])
+    loads.write_versions(rows.coalesce(2), f"{scratch}/many-versions", TOTALS_SCHEMA)
+    assert len(glob.glob(f"{scratch}/many-versions/**/*.parquet", recursive=True)) <= 2
+    assert loads.read_versions(spark, f"{scratch}/many-versions", TOTALS_SCHEMA).count() == 400
+
+
+@pytest.mark.parametrize("text, value", [
+    ("24", 24), (" 24 ", 24), ("24.0", 24), ("24.", 24), ("-3.00", -3), ("24.0000001", None), ("24.5", None),
+    ("n/a", None), (".", None), ("", None), ("99999999999999999999", None)])
+def test_integers_take_only_a_zero_fraction(spark, text, value):
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(convert_text(F.col("t"), T.LongType())).first()[0] == value

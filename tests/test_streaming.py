@@ -48,3 +48,21 @@ def test_staged_versions_arrive_one_by_one_and_restart_adds_nothing(spark, odd,
     again = staged_files.stream_load_staged_files(spark, f"{src}/*", rows, out, files_per_batch=1)
     assert again.count() == n
     assert_same(again, odd, loads.STREAM_LOAD_STAGED_FILES_SQL)
+
+
+def test_versions_and_records_arrive_in_any_order(spark, odd, scratch):
+    """Versions come first and half of the records later; then the other way round."""
+    files = spark.read.parquet(f"{odd}/landed_files.parquet")
+    rows = spark.read.parquet(f"{odd}/landed_rows.parquet")
+    for order in ["versions first", "records first"]:
+        base = f"{scratch}/any-order/{order.replace(' ', '-')}"
+        late, early = (rows, files) if order == "versions first" else (files, rows)
+        names = {id(files): "files", id(rows): "rows"}
+        early.write.parquet(f"{base}/{names[id(early)]}/part=0")
+        late.limit(0).write.parquet(f"{base}/{names[id(late)]}/part=0")
+        run = lambda: staged_files.stream_load_staged_files(spark, f"{base}/files/*", f"{base}/rows/*", f"{base}/out")
+        assert run().count() == 0
+        for i in range(2):
+            late.where(F.col("file_id") % 2 == i).write.parquet(f"{base}/{names[id(late)]}/part={i + 1}")
+            run()
+        assert_same(run(), odd, loads.STREAM_LOAD_STAGED_FILES_SQL)
