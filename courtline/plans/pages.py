@@ -73,6 +73,24 @@ def latest_page_fetches(season_pages: DataFrame, contract_pages: DataFrame) -> D
     return out[0].unionByName(out[1])
 
 
+def season_page_coverage(season_pages: DataFrame) -> DataFrame:
+    """Per season: pages and addresses, addresses whose newest fetch is usable or whose
+    every fetch is an error page, and pages that hold the container only in a comment."""
+    in_comment = F.exists(F.regexp_extract_all("html", F.lit(r"(?s)<!--(.*?)-->"), F.lit(1)),
+                          lambda c: c.rlike(rf"""<[A-Za-z][^>]*\sid\s*=\s*["']?{SEASON_CONTAINER}["'\s>]"""))
+    flagged = season_pages.withColumn("in_comment", in_comment)
+    parsed = H.parse_pages(flagged, SEASON_CONTAINER, keep=["url", "season", "fetched_at", "in_comment"])
+    hidden = ~F.col("found") & F.col("in_comment")
+    urls = parsed.groupBy("season", "url").agg(
+        F.count(F.lit(1)).alias("pages"), F.count_if(hidden).alias("hidden"),
+        F.max(F.struct("fetched_at", "page_id", "found"))["found"].alias("newest_usable"),
+        F.bool_and(~F.col("found") & ~F.col("in_comment")).alias("all_errors"))
+    return urls.groupBy("season").agg(
+        F.sum("pages").alias("pages"), F.count(F.lit(1)).alias("urls"),
+        F.count_if("newest_usable").alias("urls_newest_usable"), F.count_if("all_errors").alias("urls_all_errors"),
+        F.sum("hidden").alias("pages_comment_only"))
+
+
 def latest_usable(parsed: DataFrame) -> DataFrame:
     """The newest usable fetch of each url (largest fetched_at, then page_id), as an
     aggregate over the parsed pages: no second parse and no join back."""
@@ -169,6 +187,11 @@ def run_page_container_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return page_container_check(*_pages(spark, tables_dir))
 
 
+def run_season_page_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    groups = read_table(spark, tables_dir, "group_pages")
+    return season_page_coverage(read_table(spark, tables_dir, "season_pages").unionByName(groups))
+
+
 def run_html_header_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return html_header_catalog(*_pages(spark, tables_dir))
 

@@ -62,6 +62,12 @@ def test_newest_fetches(season_pages, contract_pages):
                    ("early", 5, datetime(2025, 1, 1), 1, 1), ("c", 12, datetime(2025, 2, 1), 3, 2)}
 
 
+def test_season_coverage(spark, season_pages):
+    lost = spark.createDataFrame([(6, "lost", 2024, datetime(2024, 1, 1), "<p>error</p><!-- div_totals_stats -->")], season_pages.schema)
+    got = {tuple(r) for r in pages.season_page_coverage(season_pages.unionByName(lost)).collect()}
+    assert got == {(2025, 4, 2, 0, 0, 1), (2020, 1, 1, 1, 0, 0), (2024, 1, 1, 0, 1, 0)}
+
+
 def test_header_catalog(season_pages, contract_pages):
     got = pages.html_header_catalog(season_pages.where("page_id IN (1, 3, 4)"), contract_pages).orderBy("pos").collect()
     assert [tuple(r) for r in got] == [(1, i, t, ["poptip", "center"], f"s{i}") for i, t in enumerate(pages.SEASON_TITLES)]
