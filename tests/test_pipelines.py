@@ -109,3 +109,29 @@ def test_one_bad_cell_rejects_the_dataset_whatever_its_partitions(spark, sf0001,
         assert (report.dataset, report.first_bad_column) == ("season_totals", "g")
     assert len(messages) == 1
     assert [r.player for r in spark.table("elt_rejected").collect()] == ["kept"]
+
+
+def test_upsert_state_follows_parameters_and_input(spark, odd, scratch):
+    state = f"{scratch}/upsert-parameters"
+    totals = spark.read.parquet(f"{odd}/player_totals.parquet")
+    contracts = spark.read.parquet(f"{odd}/player_contracts.parquet")
+    half = totals.where(F.abs(F.hash("player")) % 2 == 0)
+    for t, column in [(half, "salary_2024_25"), (totals, "salary_2024_25"), (totals, "salary_2025_26")]:
+        got = upsert.upsert_player_fact(spark, t, contracts, state, salary_column=column)
+        assert spark_rows(got) == spark_rows(marts.player_fact(t, contracts, 2025, column))
+
+
+def test_load_across_midnight_counts_on_both_dates(spark, odd, scratch):
+    totals = spark.read.parquet(f"{odd}/player_totals.parquet").where("season = 2025")
+    contracts = spark.read.parquet(f"{odd}/player_contracts.parquet")
+    load = totals.agg(F.max("load_id")).first()[0]
+    # Made-up times: half of one load's rows come a day later than the rest.
+    late = (F.col("load_id") == load) & (F.abs(F.hash("player")) % 2 == 0)
+    totals = totals.withColumn("loaded_at", F.when(late, F.col("loaded_at") + F.expr("INTERVAL 1 DAY")).otherwise(F.col("loaded_at")))
+    got = upsert.player_fact_as_of_load(spark, totals, contracts, f"{scratch}/midnight")
+    dates = [r[0] for r in totals.select(F.to_date("loaded_at")).distinct().collect()]
+    assert {r[0] for r in got.select("as_of").distinct().collect()} == set(dates)
+    for day in dates:
+        then = F.to_date("loaded_at") <= F.lit(day)
+        want = marts.player_fact(totals.where(then), contracts.where(then))
+        assert spark_rows(got.where(F.col("as_of") == F.lit(day)).drop("as_of")) == spark_rows(want)
