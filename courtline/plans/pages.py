@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from courtline.functions import last_n_seasons
 from courtline.operators.dedup import desc, first_per_group
 from courtline.schemas import CONTRACT_FIELDS, CURRENT_SEASON, TOTALS_FIELDS
 from courtline.sources import html_tables as H
@@ -110,7 +111,7 @@ def extract_season_totals(season_pages: DataFrame, season: int = CURRENT_SEASON,
                           n_seasons: int = SEASONS_EXTRACTED) -> DataFrame:
     """Rows of the newest usable fetch of every page of the last ``n_seasons``
     seasons, named by the page titles plus ``Year``, without league averages."""
-    wanted = season_pages.where(F.col("season").between(season - n_seasons + 1, season))
+    wanted = season_pages.where(last_n_seasons(F.col("season"), season, n_seasons))
     parsed = parsed_pages(wanted, SEASON_CONTAINER, ["url", "season", "fetched_at"])
     rows = season_rows(latest_usable(parsed))
     return rows.where(~F.col("Player").eqNullSafe(F.lit(LEAGUE_AVERAGE)))
