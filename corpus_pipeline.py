@@ -17,7 +17,7 @@ from courtline.sources.tables import read_table, save_and_reload
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the line model scores under one half."""
     model = quality.fit_on_labels(spark, read_table(spark, sf_dir, "documents"), sf_dir)
-    return quality.score(docs, model, keep=docs.columns).where("score >= 0.5").select(*docs.columns)
+    return quality.drop_bad(docs, model)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,11 +33,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a mark; all documents stay."""
-    found = secrets.scan_secrets(docs, secrets.sensitive_identifiers(docs), keep=docs.columns)
-    clean = F.when(F.size("spans") > 0, secrets.redact(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
-    return (found.withColumn("text", clean)
-            .withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text").cast("bigint")).otherwise(F.col("n_chars")))
-            .select(*docs.columns))
+    return secrets.redact_documents(docs, secrets.sensitive_identifiers(docs))
 
 
 def pack_related_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

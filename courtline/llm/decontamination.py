@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm.text import SHINGLE_WORDS, text_key, words
+from courtline.llm.text import SHINGLE_WORDS, numbered, text_key, words
 from courtline.operators.joins import broadcast_if_small
 from courtline.sources.tables import read_table, save_and_reload
 
@@ -80,9 +80,9 @@ def find_contained(documents: DataFrame, items: DataFrame, containment: float =
 def drop_contaminated(documents: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """The rows of ``documents`` whose ``text`` holds none of the items."""
     leaks = save_and_reload(find_contained(documents, items, containment).select("key").distinct(), "contaminated_texts")
-    return (documents.withColumn("_text_key", text_key(F.col("text")))
-            .join(broadcast_if_small(leaks.withColumnRenamed("key", "_text_key")), "_text_key", "left_anti")
-            .select(*documents.columns))
+    plain = numbered(documents)
+    keyed = plain.withColumn("key", text_key(F.col(plain.columns[documents.columns.index("text")])))
+    return keyed.join(broadcast_if_small(leaks), "key", "left_anti").select(*plain.columns).toDF(*documents.columns)
 
 
 def run_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

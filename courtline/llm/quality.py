@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm.text import Chunk, RollingHash, chunks, word_hashes
+from courtline.llm.text import Chunk, RollingHash, chunks, numbered, word_hashes
 from courtline.operators.partitioning import spread
 from courtline.session import ship_by_value
 from courtline.sources.tables import read_table
@@ -226,6 +226,13 @@ def score(documents: DataFrame, model: QualityModel, text: str = "text", keep: l
     return rows.mapInArrow(judge, f"{kinds}score double, bad_lines bigint").toDF(*keep, "score", "bad_lines")
 
 
+def drop_bad(documents: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
+    """The rows of ``documents`` that score at least one half, columns unchanged."""
+    plain = numbered(documents)
+    scored = score(plain, model, text=plain.columns[documents.columns.index(text)], keep=plain.columns)
+    return scored.where("score >= 0.5").select(*plain.columns).toDF(*documents.columns)
+
+
 def fit_on_labels(spark: SparkSession, documents: DataFrame, tables_dir: str) -> QualityModel:
     """Fit on the labelled documents outside the held-out third."""
     labels = read_table(spark, tables_dir, "labels").where(F.crc32(F.col("doc_id").cast("string")) % 3 != 1)

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtline.llm.text import numbered
 from courtline.operators.partitioning import spread
 from courtline.session import ship_by_value
 from courtline.sources.tables import read_table
@@ -129,6 +130,23 @@ def redact(text: Column, spans: Column) -> Column:
         held["done"], F.substring(text, held["at"] + 1, F.lit(2_147_483_647))))
 
 
+def redact_documents(documents: DataFrame, identifiers: list[str], text: str = "text",
+                     characters: str = "n_chars") -> DataFrame:
+    """All rows of ``documents`` with every secret of ``text`` replaced by a mark.
+
+    Other columns are unchanged, except that ``characters`` counts the new text where a
+    mark was set.
+    """
+    plain = numbered(documents)
+    place = dict(zip(documents.columns, plain.columns, strict=True))
+    found = scan_secrets(plain, identifiers, text=place[text], keep=plain.columns)
+    marked = F.size("spans") > 0
+    clean = found.withColumn(place[text], F.when(marked, redact(F.col(place[text]), F.col("spans"))).otherwise(F.col(place[text])))
+    size = F.length(place[text]).cast(documents.schema[characters].dataType)
+    counted = clean.withColumn(place[characters], F.when(marked, size).otherwise(F.col(place[characters])))
+    return counted.select(*plain.columns).toDF(*documents.columns)
+
+
 def _digest(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 

@@ -39,6 +39,11 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
+def numbered(documents: DataFrame) -> DataFrame:
+    """``documents`` with columns ``c0``, ``c1`` and so on, so that no helper column clashes with them."""
+    return documents.toDF(*[f"c{i}" for i in range(len(documents.columns))])
+
+
 def texts_of(keyed: DataFrame, keys: DataFrame) -> DataFrame:
     """One row (``key``, ``text``) for every key of ``keys``, however many rows hold that text."""
     wanted = broadcast_if_small(keys.select("key").distinct())
