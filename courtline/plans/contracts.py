@@ -10,7 +10,7 @@ from courtline.operators.dedup import asc, desc, first_per_group
 from courtline.plans import marts
 from courtline.plans.marts import season_summary
 from courtline.schemas import CURRENT_SEASON, MONEY_COLUMNS, MULTI_TEAM_LABEL, SALARY_COLUMN, SALARY_COLUMNS
-from courtline.sources.tables import materialize_table, read_table
+from courtline.sources.tables import extend_table, kept_dir, point_table, read_loads, read_table
 
 
 def has_text(c: str):
@@ -166,8 +166,10 @@ def run_contract_top_salary_text(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def run_current_contracts(spark: SparkSession, tables_dir: str, table: str = "current_contracts") -> DataFrame:
-    """Rebuild the upsert table; the aggregation is the merge of every load by key."""
-    return materialize_table(current_contracts(_contracts(spark, tables_dir)), table)
+    """Merge the loads that the upsert table lacks into it, by key."""
+    path = extend_table(read_loads(spark, tables_dir, "player_contracts"), kept_dir(spark, "current_contracts", tables_dir),
+                        lambda held, new: current_contracts(new if held is None else held.unionByName(new)))
+    return point_table(spark, table, path)
 
 
 def run_team_payroll(spark: SparkSession, tables_dir: str) -> DataFrame:

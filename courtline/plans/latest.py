@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from courtline.functions import is_total_label
 from courtline.operators.dedup import newest_per_key
 from courtline.schemas import CURRENT_SEASON
-from courtline.sources.tables import materialize_table, read_table
+from courtline.sources.tables import extend_table, kept_dir, point_table, read_loads, read_table
 
 TOTALS_KEY = ["player", "season", "team"]
 CHANGE_COLUMNS = ["g", "gs", "mp", "pts", "trb", "ast", "stl", "blk", "tov"]
@@ -104,8 +104,10 @@ def _totals(spark, tables_dir):
 
 
 def run_latest_player_totals(spark: SparkSession, tables_dir: str, table: str = "latest_player_totals") -> DataFrame:
-    """Rebuild the upsert table; the aggregation is the merge of every load by key."""
-    return materialize_table(latest_player_totals(_totals(spark, tables_dir)), table)
+    """Merge the loads that the upsert table lacks into it, by key."""
+    path = extend_table(read_loads(spark, tables_dir, "player_totals"), kept_dir(spark, "latest_player_totals", tables_dir),
+                        lambda held, new: latest_player_totals(new if held is None else held.unionByName(new)))
+    return point_table(spark, table, path)
 
 
 def run_team_rosters(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@ totals and contract tables, and comparisons between fetches."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -180,6 +182,13 @@ def page_extraction_diff(season_pages: DataFrame) -> DataFrame:
                 .where(F.col("change").isNotNull()))
 
 
+def page_table_rows(**pages: DataFrame) -> DataFrame:
+    """Every row of every table in the given pages, those inside comments included;
+    ``source`` tells which argument a page came from."""
+    named = [df.select(F.lit(name).alias("source"), "page_id", "html") for name, df in pages.items()]
+    return H.table_rows(reduce(DataFrame.unionByName, named))
+
+
 def _pages(spark, tables_dir):
     return read_table(spark, tables_dir, "season_pages"), read_table(spark, tables_dir, "contract_pages")
 
@@ -193,6 +202,10 @@ def run_season_page_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return season_page_coverage(read_table(spark, tables_dir, "season_pages").unionByName(groups))
 
 
+def run_page_table_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return page_table_rows(**{name: read_table(spark, tables_dir, name) for name in ("season_pages", "group_pages", "contract_pages")})
+
+
 def run_html_header_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return html_header_catalog(*_pages(spark, tables_dir))
 

@@ -112,6 +112,93 @@ class ContainerParser(HTMLParser):
             self._row = None
 
 
+class TableReader:
+    """Every table of a page, in document order, with the rows that belong to it.
+
+    A comment is read as HTML at its place. A cell ends at the next cell or row, a row at
+    the next row or the end of its table, whether or not end tags say so. Rows of a table
+    inside a cell are its own; their text also counts for the cell around them.
+    """
+
+    def __init__(self, html: str | None):
+        self.tables: list[dict] = []
+        self.open: list[dict] = []
+        self.read(html or "", in_comment=False)
+
+    def read(self, html: str, in_comment: bool) -> None:
+        parser = _TableTags(self, in_comment)
+        parser.feed(html)
+        parser.close()
+
+    def start(self, tag: str, attrs: list, in_comment: bool) -> None:
+        if tag == "table":
+            table = {"id": dict(attrs).get("id"), "in_comment": in_comment, "rows": [], "row_open": False, "cell_open": False}
+            self.tables.append(table)
+            self.open.append(table)
+        elif self.open and tag == "tr":
+            self.open[-1]["rows"].append([])
+            self.open[-1].update(row_open=True, cell_open=False)
+        elif self.open and tag in ("td", "th") and self.open[-1]["row_open"]:
+            self.open[-1]["rows"][-1].append([])
+            self.open[-1]["cell_open"] = True
+
+    def end(self, tag: str) -> None:
+        if not self.open:
+            return
+        if tag == "table":
+            self.open.pop()
+        elif tag == "tr":
+            self.open[-1].update(row_open=False, cell_open=False)
+        elif tag in ("td", "th"):
+            self.open[-1]["cell_open"] = False
+
+    def text(self, data: str) -> None:
+        for table in self.open:
+            if table["cell_open"]:
+                table["rows"][-1][-1].append(data)
+
+
+class _TableTags(HTMLParser):
+    """Passes the tags and text of a page, or of one comment in it, to a ``TableReader``."""
+
+    def __init__(self, reader: TableReader, in_comment: bool):
+        super().__init__(convert_charrefs=True)
+        self.reader, self.in_comment = reader, in_comment
+
+    def handle_starttag(self, tag, attrs):
+        self.reader.start(tag, attrs, self.in_comment)
+
+    def handle_endtag(self, tag):
+        self.reader.end(tag)
+
+    def handle_data(self, data):
+        self.reader.text(data)
+
+    def handle_comment(self, data):
+        self.reader.read(data, in_comment=True)
+
+
+def table_rows(pages: DataFrame) -> DataFrame:
+    """``(source, page_id, html)`` -> one row per ``tr`` of every table of every page:
+    (source, page_id, table_no, table_id, in_comment, row_no, cells)."""
+    schema = pa.schema([("source", pa.string()), ("page_id", pa.int64()), ("table_no", pa.int64()), ("table_id", pa.string()),
+                        ("in_comment", pa.bool_()), ("row_no", pa.int64()), ("cells", pa.list_(pa.string()))])
+
+    def read_batches(batches):
+        for batch in batches:
+            for page in batch.to_pylist():  # a batch of rows for each page
+                rows = [(page["source"], page["page_id"], i, table["id"], table["in_comment"], j,
+                         ["".join(cell).strip() for cell in row])
+                        for i, table in enumerate(TableReader(page["html"]).tables) for j, row in enumerate(table["rows"])]
+                if rows:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(values, kind) for values, kind in zip(zip(*rows), schema.types)], schema=schema)
+
+    return spread(pages.select("source", F.col("page_id").cast("bigint"), "html")).mapInArrow(
+        read_batches, "source string, page_id bigint, table_no bigint, table_id string, in_comment boolean, row_no bigint, "
+                      "cells array<string>")
+
+
 def parse_page(html: str | None, container_id: str) -> dict:
     parser = ContainerParser(container_id)
     if html:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtline.session import job_dir, shared_dir
-from courtline.sources.versions import complete_versions, new_version
+from courtline.sources.versions import complete_versions, latest_version, new_version
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -38,6 +42,50 @@ def read_runs(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
+def read_loads(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """An append-only table with ``_written``, the time at which each row's file was written."""
+    return read_table(spark, tables_dir, name).select("*", F.col("_metadata.file_modification_time").alias("_written"))
+
+
+def kept_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The folder in which ``job`` keeps its table between runs over ``tables_dir``."""
+    return job_dir(spark, job, key=hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16])
+
+
+def extend_table(rows: DataFrame, root: str, extend: Callable[[DataFrame | None, DataFrame], DataFrame],
+                 load: str = "load_id", in_order: bool = False) -> str:
+    """Bring the table kept under ``root`` up to date with ``rows`` (see ``read_loads``); returns its folder.
+
+    ``extend(held, new)`` makes the next table from the held one and the rows of the loads
+    that it lacks. ``load`` names the column that tells loads apart. Only that column is
+    read of all rows; the rest is read of new loads alone. The table is built anew, with
+    ``held`` None, at first and when files of a held load were rewritten or removed, or
+    (``in_order``) when a new load is older than a held one.
+    """
+    spark = rows.sparkSession
+    held, path = latest_version(spark, f"{root}/rows"), new_version(f"{root}/rows")
+
+    def ledger(version: str) -> str:
+        return f"{root}/loads/{version.rsplit('/', 1)[1]}"
+
+    rows.groupBy(F.col(load).alias("load")).agg(
+        F.count(F.lit(1)).alias("n"), F.max("_written").alias("written")).write.parquet(ledger(path))
+    found, new = spark.read.parquet(ledger(path)), rows.drop("_written")
+    before = None
+    if held:
+        known = spark.read.parquet(ledger(held))
+        fresh = found.join(known, "load", "left_anti").select(F.col("load").alias(load))
+        low, newest = fresh.agg(F.min(load)).first()[0], known.agg(F.max("load")).first()[0]
+        late = in_order and None not in (low, newest) and low <= newest
+        if not late and known.join(found, known.columns, "left_anti").isEmpty():
+            if low is None:
+                return held
+            before = spark.read.parquet(held)
+            new = new.where(F.col(load) >= low).join(fresh, load, "left_semi")
+    extend(before, new).write.parquet(path)
+    return path
+
+
 def staging_view(df: DataFrame, view: str) -> DataFrame:
     """Create or replace a pass-through view over a source."""
     df.createOrReplaceTempView(view)
@@ -52,9 +100,13 @@ def materialize_table(df: DataFrame, name: str, base: str | None = None) -> Data
     external table, so replacing the table removes no files. A managed table or a
     view of that name is left alone and reported.
     """
-    spark = df.sparkSession
-    path = new_version(base or f"{shared_dir(spark)}/tables/{name}")
-    df.write.format("parquet").save(path)
+    path = new_version(base or f"{shared_dir(df.sparkSession)}/tables/{name}")
+    df.write.parquet(path)
+    return point_table(df.sparkSession, name, path)
+
+
+def point_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Make ``name`` an external table over the folder ``path``."""
     if spark.catalog.tableExists(name):
         kind = spark.catalog.getTable(name).tableType
         if kind == "TEMPORARY":
@@ -63,5 +115,5 @@ def materialize_table(df: DataFrame, name: str, base: str | None = None) -> Data
             spark.sql(f"DROP TABLE {name}")
         else:
             raise ValueError(f"{name} is a {kind.lower()} table; not replacing it")
-    spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
+    spark.catalog.createTable(name, path=path, source="parquet")
     return spark.table(name)

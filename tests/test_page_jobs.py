@@ -1,10 +1,12 @@
 """Page jobs on small made-up pages with hand-written results."""
 
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
+from pyspark.sql.types import DecimalType, LongType, StructField, StructType, TimestampType
 
-from courtline.plans import pages
+from courtline.plans import pages, reconciliation
 
 SEASON_HEAD = "<tr><th>Rk</th>" + "".join(f'<th class="poptip center" data-stat="s{i}">{t}</th>'
                                            for i, t in enumerate(pages.SEASON_TITLES)) + "</tr>"
@@ -99,3 +101,31 @@ def test_first_and_fewest_rows(season_pages):
 def test_season_filter_reaches_the_scan(spark, sf0001):
     plan = pages.run_extract_season_totals(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(season,2021)" in plan and "LessThanOrEqual(season,2025)" in plan
+
+
+def test_every_table_of_a_page(spark):
+    html = ("<table id=a><tr><th>H<td> x &amp; y <tr><td></td></tr><tr></table>text"
+            "<!-- <table><tr><td>hidden<table id='in'><tr><td>deep</table></td><td>2</td></tr></table> --><table></table>"
+            "<table><tbody><tr><td>last")
+    frame = spark.createDataFrame([(1, html), (2, None), (3, "<p>none</p>")], "page_id long, html string")
+    got = sorted(tuple(r) for r in pages.page_table_rows(some=frame).collect())
+    assert got == [("some", 1, 0, "a", False, 0, ["H", "x & y"]), ("some", 1, 0, "a", False, 1, [""]), ("some", 1, 0, "a", False, 2, []),
+                   ("some", 1, 1, None, True, 0, ["hiddendeep", "2"]), ("some", 1, 2, "in", True, 0, ["deep"]),
+                   ("some", 1, 4, None, False, 0, ["last"])]
+
+
+def test_pages_against_the_table(spark, season_pages):
+    # The newest usable page has Ann 11 games, Bo 9, Di 7 with two cells too few; the early one is of another season.
+    columns = [name for name, _ in reconciliation.CELLS]
+    def loaded(player, team, games, day, season=2025, **other):
+        held = dict.fromkeys(columns, 1) | {"player": player, "team": team, "pos": "C", "g": games, "awards": "1"} | other
+        return (*(Decimal(held[c]) if isinstance(t, DecimalType) and held[c] is not None else held[c] for c, t in reconciliation.CELLS),
+                season, datetime(2025, 1, day))
+    schema = StructType([StructField(c, t) for c, t in reconciliation.CELLS]
+                        + [StructField("season", LongType()), StructField("loaded_at", TimestampType())])
+    rows = [loaded("Ann", "AAA", 11, 1), loaded("Ann", "AAA", 10, 2), loaded("Bo", "BBB", 8, 1), loaded("Bo", "BBB", 9, 2),
+            loaded("Bo", "BBB", 9, 2), loaded("Di", "DDD", 7, 1), loaded("Ann", "AAA", 10, 1, 2020), loaded("Bo", "BBB", 9, 1, 2020)]
+    got = {(r.season, r.player, r.team, r.status, tuple(r.columns))
+           for r in reconciliation.page_vs_table(season_pages, spark.createDataFrame(rows, schema)).collect()}
+    assert got == {(2025, "Ann", "AAA", "changed", ("g",)), (2025, "Di", "DDD", "changed", ("trp_dbl",)),
+                   (2020, "Cy", "CCC", "missing", ())}
