@@ -82,15 +82,24 @@ def contract_length(contracts: DataFrame) -> DataFrame:
 def team_salary_rank(contracts: DataFrame, salary_column: str = SALARY_COLUMN) -> DataFrame:
     """rank = 1 + number of the team's rows with a larger salary.
 
-    Rows are first counted per (team, salary); the running count runs over those
-    distinct amounts only and is joined back, so a large team is never sorted whole.
+    Rows are first counted per (team, salary). Each team's amounts are cut into ranges of
+    about one percent; ranks count inside a range, and the rows of higher ranges are added
+    from a table of range sizes. So no team is sorted whole.
     """
     rows = (current_listing(contracts).where(F.col("team").isNotNull())
             .select("team", "player", parse_money(salary_column).alias("salary"))
             .where(F.col("salary").isNotNull()).distinct())
-    counts = rows.groupBy("team", "salary").agg(F.count(F.lit(1)).alias("_n"))
-    above = Window.partitionBy("team").orderBy(F.col("salary").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = counts.select("team", "salary", (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).alias("rank"))
+    size = F.floor(F.log2(F.abs("salary")) * 64)
+    part = F.when(F.col("salary") > 0, size).when(F.col("salary") < 0, -10_000_000 - size).otherwise(-1_000_000)
+    counts = rows.groupBy("team", "salary").agg(F.count(F.lit(1)).alias("_n")).withColumn("_part", part)
+
+    def above(order: str, *keys: str):
+        rows_above = Window.partitionBy("team", *keys).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("_n").over(rows_above), F.lit(0))
+
+    higher = counts.groupBy("team", "_part").agg(F.sum("_n").alias("_n")).select("team", "_part", above("_part").alias("_higher"))
+    ranks = (counts.withColumn("_inside", above("salary", "_part")).join(higher, ["team", "_part"])
+             .select("team", "salary", (F.col("_higher") + F.col("_inside") + 1).alias("rank")))
     return rows.join(ranks, ["team", "salary"]).select("team", "player", "salary", "rank")
 
 

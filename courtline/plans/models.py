@@ -8,8 +8,6 @@ tree aggregation); only coefficients and centroids reach the driver.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -25,10 +23,11 @@ from courtline.plans.marts import player_fact, season_summary
 from courtline.schemas import CURRENT_SEASON, SALARY_COLUMN
 from courtline.session import job_dir
 from courtline.sources.versions import new_version
-from courtline.sources.tables import read_table
+from courtline.sources.tables import read_table, save_and_reload
 
 RATE_COLUMNS = list(marts.RATES)
 RATIO_COLUMNS = ["fg_pct", "fg3_pct", "ft_pct"]
+GRID = ["ppg", "mpg", "rpg"]  # the rates that place players on the search grid
 
 
 # ---------------------------------------------------------------- nearest players
@@ -41,17 +40,33 @@ def _distance(a: str, b: str):
     return F.sqrt(total)
 
 
+def _cells(df: DataFrame, prefix: str, width: float) -> DataFrame:
+    return df.withColumns({f"{prefix}cell_{c}": F.floor(F.col(f"{prefix}{c}") / width) for c in GRID})
+
+
+def _cell_width(vectors: DataFrame, whole: float, cell_target: int) -> float:
+    """A width at which no cell holds far more than ``cell_target`` vectors, unless they are equal in all grid columns."""
+    width = whole
+    while True:
+        spread = F.greatest(*[F.max(c) - F.min(c) for c in GRID])
+        cells = _cells(vectors, "", width).groupBy(*[f"cell_{c}" for c in GRID])
+        count, apart = cells.agg(F.count(F.lit(1)).alias("n"), spread.alias("apart")).agg(F.max(F.struct("n", "apart"))).first()[0]
+        if count <= 8 * cell_target or apart == 0:
+            return width
+        width /= 2 if count < 64 * cell_target else 4
+
+
 def nearest_players(points: DataFrame, k: int = 5, cell_target: int = 16, work_dir: str | None = None) -> DataFrame:
     """Exact ``k`` nearest players by Euclidean distance over the rate columns.
 
     Players with identical rates are one vector carrying its first ``k + 1`` names.
-    Vectors are placed on a grid over (ppg, mpg) with cell width ``h``; each vector
-    looks for candidates in the cells within ``R`` of its own. Any vector outside that
-    block is farther than ``R * h``, so a vector whose ``k + 1``-th candidate lies
-    within ``R * h`` is final. The rest search again with ``R`` doubled until the block
-    covers every vector. Work is bounded by cell occupancy, never all pairs. The name
-    table and each round's result are written once under ``work_dir`` (a new folder
-    under the shared folder by default), which also keeps the lineage short.
+    Vectors are placed on a grid over three of the rates; each looks for candidates in its
+    own cell and the 26 around it. Any other vector is farther than the cell width, so a
+    vector whose ``k + 1``-th candidate lies within that width is final. The rest search
+    again with cells twice as wide, until the cells around a vector hold everything. So a
+    vector is copied to 27 cells in every round. The name table and each round's result are
+    written once under ``work_dir`` (a new folder under the shared folder by default),
+    which also keeps the lineage short.
     """
     spark = points.sparkSession
     work = new_version(work_dir) if work_dir else job_dir(spark, "nearest_players")
@@ -62,51 +77,35 @@ def nearest_players(points: DataFrame, k: int = 5, cell_target: int = 16, work_d
     names = spark.read.schema(names.schema).parquet(f"{work}/names")
     vectors = names.select(*RATE_COLUMNS).distinct()
 
-    ext = vectors.agg(F.min("ppg"), F.max("ppg"), F.min("mpg"), F.max("mpg"), F.count(F.lit(1))).first()
-    if not ext[4]:
+    whole = vectors.agg(F.greatest(*[F.max(c) - F.min(c) for c in GRID])).first()[0]
+    if whole is None:
         return spark.createDataFrame([], "player string, rank bigint, neighbor string, distance double")
-    span_p, span_m = max(ext[1] - ext[0], 1e-9), max(ext[3] - ext[2], 1e-9)
-    h = max(math.sqrt(span_p * span_m * cell_target / ext[4]), 1e-3)
-    for _ in range(6):  # narrow the cells while one holds far more vectors than intended
-        occupancy = (vectors.groupBy(F.floor(F.col("ppg") / h), F.floor(F.col("mpg") / h)).count()
-                            .agg(F.max("count")).first()[0] or 0)
-        if occupancy <= 8 * cell_target or h <= 0.05:
-            break
-        h /= 2
-
-    def cell(df, p):
-        return (df.withColumn(f"{p}cx", F.floor(F.col(f"{p}ppg") / h))
-                  .withColumn(f"{p}cy", F.floor(F.col(f"{p}mpg") / h)))
+    width = _cell_width(vectors, max(float(whole), 1e-9), cell_target)
 
     vkey = [f"v_{c}" for c in RATE_COLUMNS]
-    cands = cell(names.select(*[F.col(c).alias(f"u_{c}") for c in RATE_COLUMNS], F.col("player").alias("neighbor")), "u_")
-    pending = cell(vectors.select(*[F.col(c).alias(f"v_{c}") for c in RATE_COLUMNS]), "v_")
-    whole = max(span_p, span_m) + h
-    rounds, radius = [], 1
+    candidates = names.select(*[F.col(c).alias(f"u_{c}") for c in RATE_COLUMNS], F.col("player").alias("neighbor"))
+    pending = vectors.select(*[F.col(c).alias(f"v_{c}") for c in RATE_COLUMNS])
+    rounds = []
     while True:
-        # The pending vectors (fewer each round) are copied to every cell of their
-        # block; each candidate stays in its own cell.
-        offsets = F.sequence(F.lit(-radius), F.lit(radius))
-        block = (pending.withColumn("dx", F.explode(offsets)).withColumn("dy", F.explode(offsets))
-                        .select(*vkey, (F.col("v_cx") + F.col("dx")).alias("cx"), (F.col("v_cy") + F.col("dy")).alias("cy")))
-        pairs = block.join(cands, (block.cx == cands.u_cx) & (block.cy == cands.u_cy))
+        around = _cells(pending, "v_", width)
+        for c in GRID:
+            around = around.withColumn(f"u_cell_{c}", F.explode(F.sequence(F.col(f"v_cell_{c}") - 1, F.col(f"v_cell_{c}") + 1)))
+        pairs = around.join(_cells(candidates, "u_", width), [f"u_cell_{c}" for c in GRID])
         ranked = (pairs.select(*vkey, "neighbor", _distance("v_", "u_").alias("distance"))
                        .withColumn("_r", F.row_number().over(Window.partitionBy(*vkey).orderBy("distance", "neighbor")))
                        .where(F.col("_r") <= k + 1))
-        covers_all = radius * h >= whole
+        covers_all = width >= whole
         per_vector = Window.partitionBy(*vkey)
         final = F.lit(True) if covers_all else (
-            (F.count(F.lit(1)).over(per_vector) == k + 1) & (F.max("distance").over(per_vector) <= radius * h))
-        path = f"{work}/round={radius}"
+            (F.count(F.lit(1)).over(per_vector) == k + 1) & (F.max("distance").over(per_vector) <= width))
+        path = f"{work}/round={len(rounds)}"
         ranked.select(*vkey, "neighbor", "distance", final.alias("_final")).write.parquet(path)
         done = spark.read.parquet(path)
         rounds.append(done.where("_final").drop("_final"))
-        if covers_all:
-            break
-        pending = cell(done.where(~F.col("_final")).select(*vkey).distinct(), "v_")
-        if pending.isEmpty():
+        pending = done.where(~F.col("_final")).select(*vkey).distinct()
+        if covers_all or pending.isEmpty():
             break
-        radius *= 2
+        width *= 2
     lists = rounds[0]
     for part in rounds[1:]:
         lists = lists.unionByName(part)
@@ -152,7 +151,7 @@ def _style_features(df: DataFrame) -> DataFrame:
 
 def player_archetype_clusters(totals: DataFrame, season: int = CURRENT_SEASON, k: int = 6, seed: int = 7) -> DataFrame:
     """k-means over standardized per-game rates of the season's players."""
-    players = _style_features(season_summary(totals, season).where(F.col("player").isNotNull()))
+    players = save_and_reload(_style_features(season_summary(totals, season).where(F.col("player").isNotNull())), "player_styles")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=RATE_COLUMNS, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
@@ -173,7 +172,7 @@ def position_classifier(totals: DataFrame, season: int = CURRENT_SEASON) -> Data
     Trained on the labeled seasons before ``season``; predicts the players of
     ``season`` (whose labels are kept for scoring).
     """
-    history = _style_features(season_summary_history(totals).where(F.col("player").isNotNull()))
+    history = save_and_reload(_style_features(season_summary_history(totals).where(F.col("player").isNotNull())), "player_styles")
     train = history.where((F.col("season") < season) & F.col("pos").isNotNull())
     test = history.where(F.col("season") == season)
     features = RATE_COLUMNS + RATIO_COLUMNS

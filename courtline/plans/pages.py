@@ -100,9 +100,19 @@ def latest_usable(parsed: DataFrame) -> DataFrame:
     return first_per_group(parsed.where("found"), ["url"], [desc("fetched_at"), desc("page_id")])
 
 
-def season_rows(parsed: DataFrame) -> DataFrame:
+def pages_with_other_titles(season_pages: DataFrame, contract_pages: DataFrame) -> DataFrame:
+    """Pages whose container has other header titles than the extractions expect, with those titles."""
+    out = []
+    for pages, cid, titles, expected in [(season_pages, SEASON_CONTAINER, season_titles(), SEASON_TITLES),
+                                         (contract_pages, CONTRACT_CONTAINER, contract_titles(), CONTRACT_TITLES)]:
+        named = H.parse_pages(pages, cid, keep=["url"]).where("found").select("page_id", "url", titles.alias("titles"))
+        out.append(named.where(F.col("titles") != F.array(*map(F.lit, expected))))
+    return out[0].unionByName(out[1])
+
+
+def season_rows(parsed: DataFrame, skip_other_titles: bool = False) -> DataFrame:
     """Data rows of parsed season pages with named columns, before any row filter."""
-    checked = H.require_titles(parsed, season_titles(), SEASON_TITLES)
+    checked = H.require_titles(parsed, season_titles(), SEASON_TITLES, skip_other_titles)
     rows = H.page_rows(checked, SEASON_SKIP, keep=["url", "season"]).where(F.size("cells") > 0)
     named = H.cells_to_columns(rows, SEASON_TITLES, ["page_id", "url", "row_idx", "season"])
     return named.withColumnRenamed("season", "Year").select(
@@ -110,25 +120,30 @@ def season_rows(parsed: DataFrame) -> DataFrame:
 
 
 def extract_season_totals(season_pages: DataFrame, season: int = CURRENT_SEASON,
-                          n_seasons: int = SEASONS_EXTRACTED) -> DataFrame:
+                          n_seasons: int = SEASONS_EXTRACTED, skip_other_titles: bool = False) -> DataFrame:
     """Rows of the newest usable fetch of every page of the last ``n_seasons``
-    seasons, named by the page titles plus ``Year``, without league averages."""
+    seasons, named by the page titles plus ``Year``, without league averages.
+
+    A page with other titles fails the job, or is left out with ``skip_other_titles``
+    (``pages_with_other_titles`` lists those pages).
+    """
     wanted = season_pages.where(last_n_seasons(F.col("season"), season, n_seasons))
     parsed = parsed_pages(wanted, SEASON_CONTAINER, ["url", "season", "fetched_at"])
-    rows = season_rows(latest_usable(parsed))
+    rows = season_rows(latest_usable(parsed), skip_other_titles)
     return rows.where(~F.col("Player").eqNullSafe(F.lit(LEAGUE_AVERAGE)))
 
 
-def contract_rows(parsed: DataFrame) -> DataFrame:
-    checked = H.require_titles(parsed, contract_titles(), CONTRACT_TITLES)
+def contract_rows(parsed: DataFrame, skip_other_titles: bool = False) -> DataFrame:
+    checked = H.require_titles(parsed, contract_titles(), CONTRACT_TITLES, skip_other_titles)
     rows = H.page_rows(checked, CONTRACT_SKIP, keep=["url"])
     return H.cells_to_columns(rows, CONTRACT_TITLES, ["page_id", "url", "row_idx"])
 
 
-def extract_contracts(contract_pages: DataFrame) -> DataFrame:
-    """Rows of the newest usable fetch of every contracts page, nine text columns."""
+def extract_contracts(contract_pages: DataFrame, skip_other_titles: bool = False) -> DataFrame:
+    """Rows of the newest usable fetch of every contracts page, nine text columns.
+    Pages with other titles as in ``extract_season_totals``."""
     parsed = parsed_pages(contract_pages, CONTRACT_CONTAINER, ["url", "fetched_at"])
-    return contract_rows(latest_usable(parsed))
+    return contract_rows(latest_usable(parsed), skip_other_titles)
 
 
 def row_width_audit(season_pages: DataFrame, contract_pages: DataFrame) -> DataFrame:

@@ -272,9 +272,11 @@ def cells_to_columns(rows: DataFrame, titles: list[str], keep: list[str]) -> Dat
     return rows.where(fits).select(*keep, *[F.get("cells", i).alias(t) for i, t in enumerate(titles)])
 
 
-def require_titles(parsed: DataFrame, titles: Column, expected: list[str]) -> DataFrame:
-    """Fail the job when a page's titles differ from ``expected``."""
+def require_titles(parsed: DataFrame, titles: Column, expected: list[str], skip: bool = False) -> DataFrame:
+    """Fail the job when a page's titles differ from ``expected``, or leave such pages out (``skip``)."""
     exp = F.array(*[F.lit(t) for t in expected])
+    if skip:
+        return parsed.where(~F.col("found") | (titles == exp))
     check = F.when(~F.col("found") | (titles == exp), F.lit(True)).otherwise(F.raise_error(
         F.format_string("page %d has titles %s", "page_id", F.array_join(titles, "|"))))
     return parsed.where(check)

@@ -51,3 +51,13 @@ def test_position_classifier_beats_majority_class_on_held_out_season(spark, sf00
     accuracy = out.where(F.col("pos") == F.col("predicted_pos")).count() / n
     majority = out.groupBy("pos").count().agg(F.max("count")).first()[0] / n
     assert accuracy > majority
+
+
+def test_similarity_in_a_dense_region(spark):
+    # Made-up players on a fine grid around one point, and a few far away.
+    draw = np.random.default_rng(3)
+    x = np.concatenate([np.round(10 + draw.normal(size=(600, 7)) * 0.3, 2), np.round(draw.uniform(0, 40, (12, 7)), 2)])
+    pts = spark.createDataFrame([(f"p{i:03d}", *map(float, v)) for i, v in enumerate(x)], ["player"] + models.RATE_COLUMNS)
+    got = {(r.player, r.rank): r.distance for r in models.nearest_players(pts, 3, cell_target=4).collect()}
+    want = np.sort(np.sqrt(((x[:, None] - x[None]) ** 2).sum(2)), 1)[:, 1:4]
+    assert all(abs(got[(f"p{i:03d}", k + 1)] - want[i, k]) < 1e-9 for i in range(len(x)) for k in range(3))

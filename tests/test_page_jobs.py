@@ -129,3 +129,12 @@ def test_pages_against_the_table(spark, season_pages):
            for r in reconciliation.page_vs_table(season_pages, spark.createDataFrame(rows, schema)).collect()}
     assert got == {(2025, "Ann", "AAA", "changed", ("g",)), (2025, "Di", "DDD", "changed", ("trp_dbl",)),
                    (2020, "Cy", "CCC", "missing", ())}
+
+
+def test_pages_with_other_titles_are_reported_or_left_out(spark, season_pages, contract_pages):
+    other = season_page(season_line("Eve", "EEE", "3")).replace(">G<", ">Games<")
+    odd = season_pages.unionByName(spark.createDataFrame([(9, "odd", 2025, datetime(2025, 1, 1), other)], season_pages.schema))
+    assert [(r.page_id, r.titles[4]) for r in pages.pages_with_other_titles(odd, contract_pages).collect()] == [(9, "Games")]
+    with pytest.raises(Exception, match="page 9 has titles"):
+        pages.extract_season_totals(odd).collect()
+    assert {r.page_id for r in pages.extract_season_totals(odd, skip_other_titles=True).collect()} == {2}
