@@ -1,8 +1,9 @@
 """Lexical retrieval packing: training windows filled with related documents.
 
-Each task packs its own rows, a shard of bounded size at a time. A shard has a BM25
-inverted index over hashed words, weighted by document frequencies counted over the whole
-corpus. A window starts with a seed document; the index returns the unused documents
+Related documents are first brought together from the whole corpus: rare words that occur
+in the same documents form groups, and every document is dealt to a task and sorted by its
+group. Each task then packs its rows, a shard of bounded size at a time. A shard has a BM25 inverted
+index over hashed words, weighted by document frequencies counted over the whole corpus. A window starts with a seed document; the index returns the unused documents
 closest to it, which fill the window in that order. The document that reaches the end of
 the window is cut, and its rest starts the next one. So only the last window of a task can
 stay short: it is cut into sequences whose lengths are powers of two, which need no
@@ -32,6 +33,9 @@ END_OF_TEXT = 1  # the id that closes every document
 TERMS = 1 << 18  # hashed words
 SHARD_ROWS = 1_000
 SHARD_BYTES = 8 << 20
+ORDERS = 16  # terms that stand for a document when related ones are brought together
+GROUPED = 100_000  # documents from which groups of terms are learnt
+SAMPLED = 200  # documents a partition, at least, from which its bounds are drawn
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75  # BM25's k1 and b
 
 
@@ -61,8 +65,8 @@ def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     yield pa.record_batch({"term": pa.array(used, pa.int32()), "n": pa.array(total[used])})
 
 
-def corpus_statistics(documents: DataFrame, text: str = "text") -> tuple[np.ndarray, float]:
-    """BM25's inverse document frequency of every hashed term, and the mean document length.
+def corpus_statistics(documents: DataFrame, text: str = "text") -> tuple[np.ndarray, float, int]:
+    """BM25's inverse document frequency of every hashed term, the mean document length and the number of documents.
 
     Counted over all documents; the result has ``TERMS`` entries at any corpus size.
     """
@@ -71,7 +75,102 @@ def corpus_statistics(documents: DataFrame, text: str = "text") -> tuple[np.ndar
     total = np.zeros(TERMS + 2)
     total[counted["term"].to_numpy()] = counted["n"].to_numpy()
     n, words = total[TERMS:]
-    return np.log1p((n - total[:TERMS] + 0.5) / (total[:TERMS] + 0.5)).astype(np.float32), float(words / max(n, 1))
+    return np.log1p((n - total[:TERMS] + 0.5) / (total[:TERMS] + 0.5)).astype(np.float32), float(words / max(n, 1)), int(n)
+
+
+def term_orders(idf: np.ndarray, documents: int) -> np.ndarray:
+    """Random orders of all terms in which rare ones tend to come early, and those of a single document last.
+
+    Two documents have the same first term in an order as often as their weighted terms overlap.
+    """
+    alone = np.log1p((documents - 0.5) / 1.5)
+    weight = np.where(idf < alone * (1 - 1e-6), np.maximum(idf, 1e-6).astype(np.float64) ** 2, 1e-15)
+    drawn = np.random.default_rng(0).exponential(size=(ORDERS, TERMS)) / weight
+    return np.argsort(drawn, 1).astype(np.int32)
+
+
+def first_terms(texts: pa.Array, orders: np.ndarray, ranks: np.ndarray, hasher: RollingHash) -> np.ndarray:
+    """Every text's first term in each order (``TERMS`` for a text without words)."""
+    row, terms, _ = term_counts(texts, hasher)
+    used, start = np.unique(row, return_index=True)
+    found = np.full((len(texts), len(orders)), TERMS, np.int64)
+    if len(used):
+        for k, (order, rank) in enumerate(zip(orders, ranks, strict=True)):
+            found[used, k] = order[np.minimum.reduceat(rank[terms], start)]
+    return found
+
+
+def most_common(labels: np.ndarray) -> np.ndarray:
+    """The most frequent value of every row, the smallest of several."""
+    labels = np.sort(labels, 1)
+    count = sum((labels == labels[:, k, None]).astype(np.int8) for k in range(labels.shape[1]))
+    return labels[np.arange(len(labels)), count.argmax(1)]
+
+
+def term_groups(first: np.ndarray, rounds: int = 3) -> np.ndarray:
+    """A group for every term, shared by terms that stand for the same documents.
+
+    Documents choose a group and terms follow the choice of most of their documents, in turn.
+    """
+    group = np.arange(TERMS + 1)
+    choice = first[np.arange(len(first)), np.bincount(first.ravel(), minlength=TERMS + 1)[first].argmax(1)]
+    for _ in range(rounds):
+        pair, count = np.unique(first * (TERMS + 1) + choice[:, None], return_counts=True)
+        order = np.lexsort((-count, pair // (TERMS + 1)))
+        term, at = np.unique(pair[order] // (TERMS + 1), return_index=True)
+        group[term] = pair[order][at] % (TERMS + 1)
+        choice = most_common(group[first])
+    return group
+
+
+def places(first: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """A number for every document, near for related ones: its group, then its first terms."""
+    return (most_common(group[first]) * (TERMS + 1) + first[:, 0]) * (TERMS + 1) + first[:, 1]
+
+
+def bring_together(rows: DataFrame, idf: np.ndarray, documents: int) -> DataFrame:
+    """``rows`` (id, text) dealt and sorted by place, so that related texts of any partition are neighbours.
+
+    The bounds between partitions come from a sample. A place that fills several partitions
+    (many copies of a text, say) is dealt over all of them in turn.
+    """
+    session = rows.sparkSession.sparkContext
+    dealt = spread(rows)
+    partitions = dealt.rdd.getNumPartitions()
+    shared = session.broadcast(term_orders(idf, documents))
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+        orders, hasher = shared.value, RollingHash()
+        ranks = np.empty_like(orders)
+        np.put_along_axis(ranks, orders, np.arange(TERMS, dtype=np.int32)[None], 1)
+        for batch in batches:
+            for start in range(0, len(batch), SHARD_ROWS):
+                part = batch.slice(start, SHARD_ROWS)
+                yield part, first_terms(part.column("text"), orders, ranks, hasher)
+
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, first in firsts(batches):
+            yield pa.record_batch({"first": pa.array([x.tobytes() for x in first.astype("<i4")], pa.binary())})
+
+    share = min(1.0, max(GROUPED, SAMPLED * partitions) / max(documents, 1))
+    drawn = spread(rows.select("text").sample(share, seed=0)).mapInArrow(sampled, "first binary").toArrow()["first"]
+    first = np.frombuffer(b"".join(drawn.to_pylist()), "<i4").reshape(-1, ORDERS).astype(np.int64)
+    group = term_groups(first)
+    known = np.sort(places(first, group))
+    bounds = known[np.arange(1, partitions) * len(known) // partitions] if len(known) else known
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = TaskContext.get().partitionId()
+        for part, first in firsts(batches):
+            place = places(first, group)
+            low, high = np.searchsorted(bounds, place, "left"), np.searchsorted(bounds, place, "right")
+            target = low + (done + np.arange(len(place))) % (high - low + 1)
+            done += len(place)
+            yield pa.record_batch([*part.columns, pa.array(place), pa.array(target, pa.int32())], [*part.schema.names, "place", "target"])
+
+    kind = rows.schema["id"].dataType.simpleString()
+    return (dealt.mapInArrow(placed, f"id {kind}, text string, place bigint, target int")
+            .repartitionById(partitions, F.col("target")).sortWithinPartitions("place").select("id", "text"))
 
 
 class ShardIndex:
@@ -152,8 +251,9 @@ def pack(documents: DataFrame, text: str = "text", row_id: str = "doc_id", windo
     packed as separate documents.
     """
     session = documents.sparkSession.sparkContext
-    rows = spread(documents.select(F.col(row_id).alias("id"), F.col(text).alias("text")))
-    shared = session.broadcast((read_vocabulary(tokenizer or tokenizer_file()), *corpus_statistics(documents, text)))
+    idf, mean_length, number = corpus_statistics(documents, text)
+    rows = bring_together(documents.select(F.col(row_id).alias("id"), F.col(text).alias("text")), idf, number)
+    shared = session.broadcast((read_vocabulary(tokenizer or tokenizer_file()), idf, mean_length))
     kind = documents.schema[row_id].dataType.simpleString()
     names = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
@@ -168,13 +268,11 @@ def pack(documents: DataFrame, text: str = "text", row_id: str = "doc_id", windo
             packer.pieces = []
             return pa.record_batch([pa.array(columns[0], id_type), *[pa.array(c, pa.int64()) for c in columns[1:]]], names)
 
-        for batch in batches:
-            id_type = batch.schema.field("id").type
-            ids, texts = batch.column("id").to_pylist(), pc.fill_null(batch.column("text"), "")
-            for start, end in shards(texts):
-                part = texts.slice(start, end - start)
-                pack_shard(packer, ids[start:end], part, ShardIndex(part, idf, mean_length, hasher), encode)
-                yield out()
+        for shard in shards(batches):
+            id_type = shard.schema.field("id").type
+            texts = pc.fill_null(shard.column("text"), "")
+            pack_shard(packer, shard.column("id").to_pylist(), texts, ShardIndex(texts, idf, mean_length, hasher), encode)
+            yield out()
         if id_type is not None:
             packer.finish()
             yield out()
@@ -182,15 +280,23 @@ def pack(documents: DataFrame, text: str = "text", row_id: str = "doc_id", windo
     return rows.mapInArrow(fill, f"id {kind}, " + ", ".join(f"{x} bigint" for x in names[1:])).withColumnRenamed("id", row_id)
 
 
-def shards(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Cut a batch into shards of bounded rows and bytes (a longer single text is its own)."""
-    size = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy())])
-    start = 0
-    while start < len(texts):
-        end = int(np.searchsorted(size, size[start] + SHARD_BYTES, "right")) - 1
-        end = min(max(end, start + 1), start + SHARD_ROWS, len(texts))
-        yield start, end
-        start = end
+def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut all rows of a task into shards of bounded rows and bytes, wherever its batches end (a longer single text is its own)."""
+    held = None
+    for batch in batches:
+        held = pa.concat_batches([held, batch]) if held is not None else batch
+        size = np.concatenate([[0], np.cumsum(pc.fill_null(pc.binary_length(held.column("text")), 0).to_numpy())])
+        start = 0
+        while start < len(held):
+            end = max(int(np.searchsorted(size, size[start] + SHARD_BYTES, "right")) - 1, start + 1)
+            end = min(end, start + SHARD_ROWS)
+            if end >= len(held):
+                break  # the next batch may add to it
+            yield held.slice(start, end - start)
+            start = end
+        held = held.slice(start)
+    if held is not None and len(held):
+        yield held
 
 
 def pack_shard(packer: Packer, ids: list, texts: pa.Array, index: ShardIndex, encode) -> None:
