@@ -30,6 +30,7 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 SENSITIVE = r"passw|secret|token|api_?key|credential|private|bearer|authori[sz]ation|signature"
 NEAR = re.compile(SENSITIVE, re.IGNORECASE)
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+LAST_LINE = re.compile(r"(?:\s|\\[nr]){1,40}([A-Za-z0-9+/=]+)(?:\s|\\[nr]){1,40}-----END")  # of a key block, often short
 IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]{3,39}")
 REACH = 120  # characters after a sensitive word in which a string is looked at
 AROUND = 1000  # characters on either side that prime the compressor
@@ -77,17 +78,40 @@ def novelty(text: str, start: int, end: int, names: bytes) -> float:
     return (len(compressor.compress(own)) - len(compressor.compress(b""))) / max(len(own), 1)
 
 
+def mixed(value: str) -> bool:
+    """Whether a string has both letters and digits."""
+    return bool(re.search("[0-9]", value) and re.search("[A-Za-z]", value))
+
+
 def novel_spans(text: str, taken: list[tuple[int, int, int]], names: bytes) -> list[tuple[int, int, int]]:
-    """Unpredictable strings of letters and digits near sensitive words, outside ``taken``."""
-    seen: dict[tuple[int, int], None] = {}
-    for at in NEAR.finditer(text):
-        for m in CANDIDATE.finditer(text, at.end(), min(len(text), at.end() + REACH + 400)):
-            if m.start() > at.end() + REACH:
+    """Unpredictable strings of letters and digits near sensitive words, outside ``taken``.
+
+    A string is looked at up to its end. What follows a secret is as near to it as to a
+    sensitive word, so that all lines of a key are found.
+    """
+    words, word, reach, found = [m.span() for m in NEAR.finditer(text)], 0, -1, []
+    for m in CANDIDATE.finditer(text):
+        start, end = m.span()
+        while word < len(words) and words[word][1] <= start:
+            reach, word = max(reach, words[word][1] + REACH), word + 1
+        parts = [(start, end)] if start <= reach else []
+        while word < len(words) and words[word][1] < end:  # a value joined to its name
+            after = words[word][1]
+            reach, word = max(reach, after + REACH), word + 1
+            parts.append((after, min(end, words[word][0]) if word < len(words) else end))
+        if not parts:
+            continue
+        known = [e for s, _, e in taken if start < e and s < end]
+        if known:
+            reach = max(reach, *(e + REACH for e in known))
+            continue
+        for first, last in parts:
+            if last - first >= 16 and mixed(text[first:last]) and novelty(text, first, last, names) >= NOVELTY:
+                rest = LAST_LINE.match(text, end)
+                found += [(first, 3, end)] + ([(rest.start(1), 3, rest.end(1))] if rest and len(rest[1]) < 16 else [])
+                reach = max(reach, end + REACH)
                 break
-            if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0]):
-                seen[m.span()] = None
-    return [(start, 3, end) for start, end in seen
-            if not any(start < e and s < end for s, _, e in taken) and novelty(text, start, end, names) >= NOVELTY]
+    return found
 
 
 def scan_secrets(documents: DataFrame, identifiers: list[str], text: str = "text",
