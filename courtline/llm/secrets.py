@@ -3,12 +3,13 @@
 Three patterns find assigned values, access keys and long hexadecimal strings. Beyond
 them, long strings near sensitive words are measured: zstandard is primed with the
 identifiers that the corpus uses near such words and with the code around the string,
-and the bytes that the string then still adds show how unpredictable it is. Names,
-paths and repeated values compress; keys do not, and are reported.
+and the bytes that the string then still adds show how unpredictable it is. Names and
+paths compress; keys do not, and are reported. No copy of the string itself is primed.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -42,19 +43,22 @@ MARK = "[secret]"
 def sensitive_identifiers(documents: DataFrame, text: str = "text", size: int = DICTIONARY_SIZE) -> list[str]:
     """The ``size`` identifiers that most texts use within reach of a sensitive word.
 
-    Counted over all texts; an identifier must stand in two texts at least, so that a
-    key that occurs once never primes the compressor.
+    Counted over all different texts; an identifier must stand in two at least. Strings
+    that could be keys, and their parts, are left out, so that no key primes the compressor.
     """
     def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(0)
             found: list[str] = []
+            keys: list[bytes] = []
             for value in texts.filter(pc.match_substring_regex(texts, f"(?i){SENSITIVE}")).to_pylist():
-                near = {x for at in NEAR.finditer(value) for x in IDENTIFIER.findall(value[at.start():at.end() + REACH])}
-                found += [x for x in near if not (any(map(str.isdigit, x)) and len(x) >= 16)]
-            yield pa.record_batch([pa.array(found, pa.string())], ["name"])
+                plain = CANDIDATE.sub(lambda m: " " * len(m[0]) if mixed(m[0]) else m[0], value)
+                near = {x for at in NEAR.finditer(value) for x in IDENTIFIER.findall(plain[at.start():at.end() + REACH])}
+                found += near
+                keys += [hashlib.md5(value.encode("utf-8", "replace")).digest()] * len(near)
+            yield pa.record_batch([pa.array(found, pa.string()), pa.array(keys, pa.binary())], ["name", "key"])
 
-    counted = (spread(documents.select(text)).mapInArrow(names, "name string")
+    counted = (spread(documents.select(text)).mapInArrow(names, "name string, key binary").distinct()
                .groupBy("name").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
     return [row["name"] for row in counted.orderBy(F.desc("n"), "name").limit(size).collect()]
 
@@ -71,7 +75,10 @@ def novelty(text: str, start: int, end: int, names: bytes) -> float:
     """Compressed bytes that ``text[start:end]`` adds to its surroundings, per byte of it."""
     import zstandard
 
-    around = f"{text[max(0, start - AROUND):start]}\n{text[end:end + AROUND]}".encode("utf-8", "replace")
+    size = end - start
+    value = text[start:end].strip("=_-") or text[start:end]  # also where it stands without the sign before it
+    before, after = (x.replace(value, "\n" * len(value)) for x in (text[max(0, start - AROUND - size):start], text[end:end + AROUND + size]))
+    around = f"{before[-AROUND:]}\n{after[:AROUND]}".encode("utf-8", "replace")
     primed = zstandard.ZstdCompressionDict(names + around, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     compressor = zstandard.ZstdCompressor(level=9, dict_data=primed, write_content_size=False)
     own = text[start:end].encode("utf-8", "replace")
