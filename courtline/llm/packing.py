@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm.text import RollingHash, chunks, word_hashes
+from courtline.llm.text import RollingHash, chunks, shards, word_hashes
 from courtline.llm.tokens import encoder, read_vocabulary, tokenizer_file
 from courtline.operators.partitioning import spread
 from courtline.session import ship_by_value
@@ -268,7 +268,7 @@ def pack(documents: DataFrame, text: str = "text", row_id: str = "doc_id", windo
             packer.pieces = []
             return pa.record_batch([pa.array(columns[0], id_type), *[pa.array(c, pa.int64()) for c in columns[1:]]], names)
 
-        for shard in shards(batches):
+        for shard in shards(batches, SHARD_ROWS, SHARD_BYTES):
             id_type = shard.schema.field("id").type
             texts = pc.fill_null(shard.column("text"), "")
             pack_shard(packer, shard.column("id").to_pylist(), texts, ShardIndex(texts, idf, mean_length, hasher), encode)
@@ -280,32 +280,13 @@ def pack(documents: DataFrame, text: str = "text", row_id: str = "doc_id", windo
     return rows.mapInArrow(fill, f"id {kind}, " + ", ".join(f"{x} bigint" for x in names[1:])).withColumnRenamed("id", row_id)
 
 
-def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut all rows of a task into shards of bounded rows and bytes, wherever its batches end (a longer single text is its own)."""
-    held = None
-    for batch in batches:
-        held = pa.concat_batches([held, batch]) if held is not None else batch
-        size = np.concatenate([[0], np.cumsum(pc.fill_null(pc.binary_length(held.column("text")), 0).to_numpy())])
-        start = 0
-        while start < len(held):
-            end = max(int(np.searchsorted(size, size[start] + SHARD_BYTES, "right")) - 1, start + 1)
-            end = min(end, start + SHARD_ROWS)
-            if end >= len(held):
-                break  # the next batch may add to it
-            yield held.slice(start, end - start)
-            start = end
-        held = held.slice(start)
-    if held is not None and len(held):
-        yield held
-
-
 def pack_shard(packer: Packer, ids: list, texts: pa.Array, index: ShardIndex, encode) -> None:
     """Pack all texts of a shard, each window with the seed's closest unused neighbours."""
     unused = np.ones(len(texts), bool)
 
     def add(i: int) -> bool:
         unused[i] = False
-        return packer.add(ids[i], np.append(encode(texts[i].as_py()), END_OF_TEXT).astype(np.uint32))
+        return packer.add(ids[i], np.array([*encode(texts[i].as_py()), END_OF_TEXT], np.uint32))
 
     for first in range(len(texts)):
         if unused[first]:

@@ -66,7 +66,7 @@ def format_preferences(turns: DataFrame, tokenizer: str | None = None) -> DataFr
             ids, mask = [], []
             parts = segments(turns)
             for text, counts in parts:
-                got = encode(text).tolist()
+                got = encode(text)
                 ids += got
                 mask += [counts] * len(got)
             return "".join(text for text, _ in parts), ids, mask

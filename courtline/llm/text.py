@@ -87,6 +87,26 @@ def chunks(column: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[Chunk]:
         row = end
 
 
+def shards(batches: Iterator[pa.RecordBatch], rows: int, size: int) -> Iterator[pa.RecordBatch]:
+    """Cut all rows of a task into shards of at most ``rows`` rows and ``size`` bytes of column ``text``,
+    wherever its batches end (a longer single text is its own)."""
+    held = None
+    for batch in batches:
+        held = pa.concat_batches([held, batch]) if held is not None else batch
+        ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.binary_length(held.column("text")), 0).to_numpy())])
+        start = 0
+        while start < len(held):
+            end = max(int(np.searchsorted(ends, ends[start] + size, "right")) - 1, start + 1)
+            end = min(end, start + rows)
+            if end >= len(held):
+                break  # the next batch may add to it
+            yield held.slice(start, end - start)
+            start = end
+        held = held.slice(start)
+    if held is not None and len(held):
+        yield held
+
+
 class RollingHash:
     """64-bit hashes of any byte ranges of one array, each from two prefix sums."""
 
