@@ -26,10 +26,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm.text import shards
-from courtline.llm.tokens import (
-    PIECES, distinct_words, encoder, read_pieces, read_vocabulary, spans, tokenizer_file, word_starts,
-)
+from courtline.llm.text import shards, spans
+from courtline.llm.tokens import PIECES, distinct_words, encoder, read_pieces, read_vocabulary, tokenizer_file, word_starts
 from courtline.operators.joins import broadcast_if_small
 from courtline.operators.partitioning import spread
 from courtline.session import ship_by_value

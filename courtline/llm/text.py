@@ -107,6 +107,12 @@ def shards(batches: Iterator[pa.RecordBatch], rows: int, size: int) -> Iterator[
         yield held
 
 
+def spans(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """``first[i] .. first[i] + count[i] - 1`` for every i, in one array."""
+    ends = np.cumsum(count)
+    return np.repeat(first - ends + count, count) + np.arange(ends[-1] if len(ends) else 0)
+
+
 class RollingHash:
     """64-bit hashes of any byte ranges of one array, each from two prefix sums."""
 
@@ -163,6 +169,33 @@ def word_hashes(chunk: Chunk, hasher: RollingHash) -> tuple[np.ndarray, np.ndarr
     return hashes, np.searchsorted(starts, chunk.offsets)
 
 
+def split_words(chunk: Chunk, hasher: RollingHash) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word (a run of bytes other than ASCII white space) and each row's word offsets."""
+    solid = np.zeros(len(chunk.data) + 2, bool)
+    solid[1:-1] = (chunk.data != 0x20) & ((chunk.data < 0x09) | (chunk.data > 0x0D))
+    begins, ends = solid[1:] & ~solid[:-1], solid[:-1] & ~solid[1:]
+    begins[chunk.offsets] |= solid[chunk.offsets + 1]
+    ends[chunk.offsets] |= solid[chunk.offsets]
+    starts, stops = np.flatnonzero(begins), np.flatnonzero(ends)
+    return mix(hasher.of(hasher.prefix(chunk.data), starts, stops)), np.searchsorted(starts, chunk.offsets)
+
+
+def equal_windows(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of all runs of ``size`` words inside a row, equal ones of a row next to each other in
+    order, and whether each equals the one before."""
+    row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    number = max(len(words) - size + 1, 0)
+    total = np.zeros(number, np.uint64)
+    for k in range(size):
+        total = total * np.uint64(MULTIPLIER) + words[k:number + k]
+    inside = np.flatnonzero(row[:number] == row[size - 1:]) if number else np.zeros(0, np.int64)
+    total = mix(total + row[:number].astype(np.uint64) * np.uint64(MULTIPLIER))
+    order = inside[np.argsort(total[inside], kind="stable")]
+    same = np.zeros(len(order), bool)
+    same[1:] = (total[order[1:]] == total[order[:-1]]) & (row[order[1:]] == row[order[:-1]])
+    return order, same
+
+
 def shingle_hashes(words: np.ndarray, offsets: np.ndarray, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every run of ``size`` words inside a row, and the shingle offsets of each row.
 

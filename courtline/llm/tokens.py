@@ -108,10 +108,4 @@ def distinct_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, pa
     return pieces.indices.to_numpy(), pieces.dictionary
 
 
-def spans(first: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """``first[i] .. first[i] + count[i] - 1`` for every i, in one array."""
-    ends = np.cumsum(count)
-    return np.repeat(first - ends + count, count) + np.arange(ends[-1] if len(ends) else 0)
-
-
 ship_by_value(__name__)
