@@ -35,7 +35,7 @@ SHARD_ROWS = 1_000
 SHARD_BYTES = 8 << 20
 ORDERS = 16  # terms that stand for a document when related ones are brought together
 GROUPED = 100_000  # documents from which groups of terms are learnt
-SAMPLED = 200  # documents a partition, at least, from which its bounds are drawn
+SAMPLED, MOST_SAMPLED = 200, 1_000_000  # documents a partition, and at most in all, from which its bounds are drawn
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75  # BM25's k1 and b
 
 
@@ -132,7 +132,8 @@ def bring_together(rows: DataFrame, idf: np.ndarray, documents: int) -> DataFram
     """``rows`` (id, text) dealt and sorted by place, so that related texts of any partition are neighbours.
 
     The bounds between partitions come from a sample. A place that fills several partitions
-    (many copies of a text, say) is dealt over all of them in turn.
+    (many copies of a text, say) is dealt over all of them by a hash of id and text, so that a
+    task that runs again deals its rows alike.
     """
     session = rows.sparkSession.sparkContext
     dealt = spread(rows)
@@ -152,7 +153,7 @@ def bring_together(rows: DataFrame, idf: np.ndarray, documents: int) -> DataFram
         for _, first in firsts(batches):
             yield pa.record_batch({"first": pa.array([x.tobytes() for x in first.astype("<i4")], pa.binary())})
 
-    share = min(1.0, max(GROUPED, SAMPLED * partitions) / max(documents, 1))
+    share = min(1.0, max(GROUPED, min(SAMPLED * partitions, MOST_SAMPLED)) / max(documents, 1))
     drawn = spread(rows.select("text").sample(share, seed=0)).mapInArrow(sampled, "first binary").toArrow()["first"]
     first = np.frombuffer(b"".join(drawn.to_pylist()), "<i4").reshape(-1, ORDERS).astype(np.int64)
     group = term_groups(first)
@@ -160,16 +161,16 @@ def bring_together(rows: DataFrame, idf: np.ndarray, documents: int) -> DataFram
     bounds = known[np.arange(1, partitions) * len(known) // partitions] if len(known) else known
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        done = TaskContext.get().partitionId()
         for part, first in firsts(batches):
             place = places(first, group)
             low, high = np.searchsorted(bounds, place, "left"), np.searchsorted(bounds, place, "right")
-            target = low + (done + np.arange(len(place))) % (high - low + 1)
-            done += len(place)
-            yield pa.record_batch([*part.columns, pa.array(place), pa.array(target, pa.int32())], [*part.schema.names, "place", "target"])
+            target = low + part.column("deal").to_numpy() % (high - low + 1)
+            yield pa.record_batch([part.column("id"), part.column("text"), pa.array(place), pa.array(target, pa.int32())],
+                                  ["id", "text", "place", "target"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return (dealt.mapInArrow(placed, f"id {kind}, text string, place bigint, target int")
+    hashed = dealt.select("id", "text", F.pmod(F.xxhash64("id", "text"), F.lit(1 << 31)).alias("deal"))
+    return (hashed.mapInArrow(placed, f"id {kind}, text string, place bigint, target int")
             .repartitionById(partitions, F.col("target")).sortWithinPartitions("place").select("id", "text"))
 
 
@@ -185,9 +186,9 @@ class ShardIndex:
         self.first = np.searchsorted(row, np.arange(self.size + 1))
         order = np.argsort(self.terms, kind="stable")
         self.row, self.weight = row[order], weight[order]
-        ordered = self.terms[order]
-        self.low = np.searchsorted(ordered, self.terms, "left")
-        self.high = np.searchsorted(ordered, self.terms, "right")
+        ends = np.cumsum(np.bincount(self.terms, minlength=TERMS))
+        self.high = ends[self.terms]
+        self.low = np.where(self.terms > 0, ends[self.terms - 1], 0)
 
     def scores(self, seed: int) -> np.ndarray:
         """Every text's score for the words of text ``seed``."""
