@@ -1,8 +1,14 @@
 """CSV landing and reading, CSV to Parquet, table replacement."""
 
+import csv
+import os
+import random
+
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from courtline.sources import files
+from courtline.sources import csv_segments, files, typed_csv
 from courtline.sources.tables import materialize_table
 
 
@@ -55,7 +61,68 @@ def test_csv_fields_of_any_length_survive_conversion(spark, scratch):
 
 
 def test_csv_batches_keep_line_numbers(spark, scratch):
-    n = 3 * files.RECORDS_PER_BATCH + 1
+    n = 3 * csv_segments.RECORDS_PER_BATCH + 1
     files.write_csv(spark.range(n).coalesce(1), f"{scratch}/numbered/one")
     out = files.csv_to_parquet(spark, f"{scratch}/numbered", f"{scratch}/numbered-lake")
     assert out.where("cells[0] = cast(line_no - 1 as string)").count() == n
+
+
+def read_plainly(folder):
+    """Every file's records as the ``csv`` module reads the whole file."""
+    for name in sorted(os.listdir(folder)):
+        with open(f"{folder}/{name}", encoding="utf-8", newline="") as file:
+            header, *records = csv.reader(file)
+        yield from ((name, i, header, [v or None for v in record]) for i, record in enumerate(records, start=1))
+
+
+@pytest.mark.parametrize("segment", [40, 700, 1 << 20])
+def test_large_files_are_read_in_blocks(spark, scratch, monkeypatch, segment):
+    """Made-up files with line breaks, quotes and commas at the edges of blocks and segments."""
+    monkeypatch.setattr(csv_segments, "SEGMENT_BYTES", segment)
+    pick, folder = random.Random(segment), f"{scratch}/blocks-{segment}"
+    os.makedirs(folder)
+    for name, end in (("one.csv", "\n"), ("with space +é%20.csv", "\r\n")):
+        with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as file:
+            out = csv.writer(file, lineterminator=end)
+            out.writerow(["id", "a\nb", "text"])
+            for i in range(150):
+                out.writerow([i, "".join(pick.choices('a"\n, é\r', k=pick.randint(0, 30))), pick.choice(["", "x", "\n" * 90, '"' * 7])])
+            if name == "one.csv":
+                file.write('\n\nlast,"no end\n of line",')
+    block = {"spark.sql.files.maxPartitionBytes": "499", "spark.sql.files.openCostInBytes": "1"}
+    before = {key: spark.conf.get(key) for key in block}
+    for key, value in block.items():
+        spark.conf.set(key, value)
+    try:
+        found = files.csv_records(spark, folder, whole_file_bytes=100).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sorted((r.path, r.line_no, r.header, r.cells) for r in found) == sorted(read_plainly(folder))
+
+
+def test_types_are_inferred_per_dataset(spark, scratch):
+    """Made-up records; columns of one name share a type, whatever the case and the file."""
+    header = ["Whole", "part", "flag", "text", "none", "big"]
+    rows = [("a/one", header, ["24.0", " .5", "TRUE", "1", None, "9223372036854775807"]), ("a/one", header, ["-007", "+3.", " false ", "x", None, None]),
+            ("a/two", ["WHOLE", "big", "extra"], [" 0 ", "9223372036854775808", "1e5"]), ("b/one", ["whole"], ["1.5.2"]), ("b/one", ["whole"], ["2"])]
+    records = spark.createDataFrame(rows, "path string, header array<string>, cells array<string>")
+    folder = F.split("path", "/")[0]
+    tables = typed_csv.typed_csv_to_parquet(records, folder, f"{scratch}/typed")
+    assert {f.name: f.dataType.simpleString() for f in tables["a"].schema if f.name != "_source"} == {
+        "whole": "bigint", "part": "double", "flag": "boolean", "text": "string", "none": "string", "big": "double", "extra": "string"}
+    got = sorted((r._source, r.whole, r.part, r.flag, r.big) for r in tables["a"].collect())
+    assert got[:2] == [("a/one", -7, 3.0, False, None), ("a/one", 24, 0.5, True, 2.0**63)] and got[2][:2] == ("a/two", 0)
+    assert sorted(r.whole for r in tables["b"].collect()) == ["1.5.2", "2"]
+    profile = {(r.path, r.column): tuple(r)[2:] for r in typed_csv.column_profile(tables["a"], records).collect()}
+    assert len(profile) == 9 and profile["a/one", "whole"] == ("bigint", 2, 0, 17.0) and profile["a/one", "none"] == ("string", 0, 2, None)
+
+
+def test_a_given_schema_is_used_and_enforced(spark, scratch):
+    records = spark.createDataFrame([("one", ["A", "b"], ["1", "2.50"])], "path string, header array<string>, cells array<string>")
+    schema = T.StructType([T.StructField("b", T.DecimalType(5, 2)), T.StructField("a", T.StringType())])
+    table = typed_csv.typed_csv_to_parquet(records, F.lit("all"), f"{scratch}/given", schema)["all"]
+    assert [tuple(r) for r in table.select("a", F.col("b").cast("string")).collect()] == [("1", "2.50")]
+    with pytest.raises(Exception, match="one: a does not hold x"):
+        wrong = spark.createDataFrame([("one", ["A"], ["x"])], records.schema)
+        typed_csv.typed_csv_to_parquet(wrong, F.lit("all"), f"{scratch}/given", T.StructType([T.StructField("a", T.LongType())]))
