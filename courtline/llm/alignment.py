@@ -33,7 +33,7 @@ from courtline.operators.partitioning import spread
 from courtline.session import ship_by_value
 from courtline.sources.tables import read_table, save_and_reload
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 BLOCK_ROWS = 1 << 16  # document numbers in a block have 16 bits
 COUNTS = ["n_a", "n_b", "n_groups"]
 
