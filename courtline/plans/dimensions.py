@@ -6,13 +6,26 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtline.functions import is_total_label, parse_money
+from courtline.functions.seasons import season_label
 from courtline.operators.joins import broadcast_if_small
 from courtline.plans.contracts import _money_sql, has_text
-from courtline.schemas import MONEY_COLUMNS
+from courtline.schemas import MONEY_COLUMNS, SALARY_COLUMNS
 from courtline.sources.tables import extend_table, kept_dir, materialize_table, point_table, read_loads, read_table
 from courtline.sources.versions import latest_version
 
 
+def contracts_by_listing(rows: DataFrame) -> DataFrame:
+    """One row (``player``, ``team``, ``loaded_at``, ``amounts``) per contract and listing; the largest amounts count,
+    compared column by column."""
+    amounts = F.struct(*[parse_money(c).alias(c) for c in MONEY_COLUMNS])
+    return rows.where(has_text("player") & has_text("team")).groupBy("player", "team", "loaded_at").agg(F.max(amounts).alias("amounts"))
+
+
+def numbered_listings(rows: DataFrame) -> DataFrame:
+    """Every ``loaded_at`` with its number ``n``. One row per listing, so a single ordered window is safe."""
+    return rows.select("loaded_at").distinct().withColumn("n", F.row_number().over(Window.orderBy("loaded_at")))
+
+
 def contract_history(held: DataFrame | None, new: DataFrame) -> DataFrame:
     """Versions of every contract with the period they held, extended by the listings of ``new``.
 
@@ -21,10 +34,8 @@ def contract_history(held: DataFrame | None, new: DataFrame) -> DataFrame:
     the one with the largest amounts counts, compared column by column. Closed versions of
     ``held`` stay as they are; its open ones go on where the new listings repeat them.
     """
-    # One row per listing, so a single ordered window is safe.
-    listings = new.select("loaded_at").distinct().withColumn("n", F.row_number().over(Window.orderBy("loaded_at")))
-    amounts = F.struct(*[parse_money(c).alias(c) for c in MONEY_COLUMNS])
-    listed = (new.where(has_text("player") & has_text("team")).groupBy("player", "team", "loaded_at").agg(F.max(amounts).alias("amounts"))
+    listings = numbered_listings(new)
+    listed = (contracts_by_listing(new)
               .join(broadcast_if_small(listings), "loaded_at")
               .select("player", "team", "n", F.col("loaded_at").alias("valid_from"), "amounts"))
     if held is not None:
@@ -41,6 +52,32 @@ def contract_history(held: DataFrame | None, new: DataFrame) -> DataFrame:
     return out if held is None else held.where("valid_to IS NOT NULL").unionByName(out)
 
 
+def team_payroll_bridge(rows: DataFrame) -> DataFrame:
+    """How each team's payroll of each season moved from one listing to the next.
+
+    ``signed`` and ``released`` are contracts that only the later or the earlier listing holds, ``changed`` the
+    difference of the amounts of those in both. So ``closing = opening + signed - released + changed``.
+    """
+    listings = numbered_listings(rows)
+    held = contracts_by_listing(rows).join(broadcast_if_small(listings), "loaded_at")
+    # A contract closes the step to its listing and opens the step after it.
+    sides = held.select("player", "team", "amounts", F.explode(F.array(
+        F.struct(F.col("n").alias("step"), F.lit(True).alias("later")), F.struct((F.col("n") + 1).alias("step"), F.lit(False).alias("later")))).alias("s"))
+    side = lambda later: F.max(F.when(F.col("s.later") == later, F.col("amounts")))
+    pairs = sides.groupBy("player", "team", "s.step").agg(side(False).alias("old"), side(True).alias("new"))
+    seasons = F.explode(F.array(*[F.struct(F.lit(season_label(c)).alias("season"), F.coalesce(f"old.{c}", F.lit(0.0)).alias("old"),
+                                           F.coalesce(f"new.{c}", F.lit(0.0)).alias("new")) for c in SALARY_COLUMNS]))
+    moved = pairs.select("team", "step", F.col("old").isNotNull().alias("before"), F.col("new").isNotNull().alias("after"), seasons.alias("v"))
+    old, new, before, after = F.col("v.old"), F.col("v.new"), F.col("before"), F.col("after")
+    total = lambda amount, when: F.sum(F.when(when, amount).otherwise(0.0))
+    steps = moved.groupBy("team", "v.season", "step").agg(
+        F.sum(old).alias("opening"), total(new, ~before).alias("signed"), total(old, ~after).alias("released"),
+        total(new - old, before & after).alias("changed"), F.sum(new).alias("closing"))
+    ends = listings.where("n > 1").select(F.col("n").alias("step"), F.col("loaded_at").alias("listed_at"))
+    return (steps.join(broadcast_if_small(ends), "step")
+            .select("team", "season", "listed_at", "opening", "signed", "released", "changed", "closing"))
+
+
 def player_dimension(totals: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """One row per person, a (player, year of birth) pair, with a number of their own.
 
@@ -62,9 +99,17 @@ def player_dimension(totals: DataFrame, known: DataFrame | None = None) -> DataF
     return out.select(number.alias("player_id"), "player", "born", "first_season", "last_season", "seasons", "teams", "namesakes")
 
 
+def _listings(spark: SparkSession, tables_dir: str, read=read_table) -> DataFrame:
+    return read(spark, tables_dir, "player_contracts").unionByName(read(spark, tables_dir, "contract_relists"))
+
+
+def run_team_payroll_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return team_payroll_bridge(_listings(spark, tables_dir))
+
+
 def run_contract_history(spark: SparkSession, tables_dir: str, table: str = "contract_history") -> DataFrame:
     """Extend the history table by the listings that it lacks."""
-    listed = read_loads(spark, tables_dir, "player_contracts").unionByName(read_loads(spark, tables_dir, "contract_relists"))
+    listed = _listings(spark, tables_dir, read_loads)
     root = kept_dir(spark, "contract_history", tables_dir)
     return point_table(spark, table, extend_table(listed, root, contract_history, load="loaded_at", in_order=True))
 
@@ -92,6 +137,21 @@ v AS (SELECT player, team, {_MONEY}, min(loaded_at) AS valid_from, max(n) AS las
 SELECT player, team, {_MONEY}, valid_from, t.loaded_at AS valid_to FROM v LEFT JOIN t ON t.n = v.last + 1
 """
 
+TEAM_PAYROLL_BRIDGE_SQL = f"""
+WITH r AS (SELECT * FROM player_contracts UNION ALL BY NAME SELECT * FROM contract_relists),
+t AS (SELECT loaded_at, row_number() OVER (ORDER BY loaded_at) AS n FROM (SELECT DISTINCT loaded_at FROM r)),
+m AS (SELECT player, team, loaded_at, {", ".join(f"{_money_sql(c)} AS {c}" for c in MONEY_COLUMNS)} FROM r WHERE player <> '' AND team <> ''),
+k AS (SELECT m.*, n FROM m JOIN t USING (loaded_at)
+      QUALIFY row_number() OVER (PARTITION BY player, team, loaded_at
+                                 ORDER BY {", ".join(f"{c} DESC NULLS LAST" for c in MONEY_COLUMNS)}) = 1),
+a AS ({" UNION ALL ".join(f"SELECT player, team, n, '{season_label(c)}' AS season, coalesce({c}, 0) AS amount FROM k" for c in SALARY_COLUMNS)}),
+j AS (SELECT coalesce(o.team, c.team) AS team, coalesce(o.season, c.season) AS season, coalesce(o.n + 1, c.n) AS n, o.amount AS old, c.amount AS new
+      FROM a o FULL JOIN a c ON o.player = c.player AND o.team = c.team AND o.season = c.season AND c.n = o.n + 1)
+SELECT team, season, t.loaded_at AS listed_at, coalesce(sum(old), 0) AS opening, coalesce(sum(new) FILTER (WHERE old IS NULL), 0) AS signed,
+       coalesce(sum(old) FILTER (WHERE new IS NULL), 0) AS released, coalesce(sum(new - old), 0) AS changed, coalesce(sum(new), 0) AS closing
+FROM j JOIN t USING (n) WHERE n > 1 GROUP BY team, season, t.loaded_at
+"""
+
 # Without player_id, whose values are free.
 PLAYER_DIMENSION_SQL = """
 WITH p AS (SELECT player, season - age AS born, min(season) AS first_season, max(season) AS last_season,

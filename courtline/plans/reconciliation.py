@@ -28,29 +28,32 @@ def _newest_values(rows: DataFrame, *newest: str) -> DataFrame:
     return packed.select(*KEY, "newest.values")
 
 
-def page_lines(pages: DataFrame) -> DataFrame:
-    """Player lines of each address's newest usable page: the key, the page, and every number
-    as a struct of its value and whether its text failed to convert."""
+def page_cells(pages: DataFrame) -> DataFrame:
+    """Player lines of each address's newest usable page as text: the key, the page and its ``cells``."""
     parsed = latest_usable(parsed_pages(pages, SEASON_CONTAINER, ["url", "season", "fetched_at"]))
-    rows = page_rows(parsed, SEASON_SKIP, keep=["season", "fetched_at"]).where(F.size("cells") > 0)
-    text = {name: F.get("cells", i) for i, (name, _) in enumerate(CELLS)}
+    rows = page_rows(parsed, SEASON_SKIP, keep=["season", "fetched_at"])
+    return (rows.select(F.col("season").cast("bigint"), *[F.get("cells", F.lit(i)).alias(name) for i, (name, _) in enumerate(CELLS) if name in KEY],
+                        "fetched_at", "page_id", "cells")
+            .where((F.col("player") != "") & (F.col("team") != "") & (F.col("player") != LEAGUE_AVERAGE)))
 
-    def number(name: str, dtype: T.DataType) -> Column:
-        value = convert_text(text[name], dtype)
-        return F.struct(value.alias("value"), is_bad(text[name], value, dtype).alias("bad")).alias(name)
 
-    return (rows.select(F.col("season").cast("bigint"), text["player"].alias("player"), text["team"].alias("team"), "fetched_at", "page_id",
-                        *[number(name, dtype) for name, dtype in CELLS if name in NUMBERS])
-            .where((F.col("player") != "") & (F.col("team") != "") & (F.col("player") != LEAGUE_AVERAGE)))
+def line_values(cells: DataFrame, names: list[str]) -> DataFrame:
+    """``page_cells`` with the named columns as structs of their value and whether its text failed to convert."""
+    def read(i: int, name: str, dtype: T.DataType) -> Column:
+        value = convert_text(F.get("cells", F.lit(i)), dtype)
+        return F.struct(value.alias("value"), is_bad(F.get("cells", F.lit(i)), value, dtype).alias("bad")).alias(name)
 
+    return cells.select(*KEY, "fetched_at", "page_id", *[read(i, name, dtype).alias(name if name not in KEY else f"_{name}")
+                                                         for i, (name, dtype) in enumerate(CELLS) if name in names])
 
-def page_vs_table(pages: DataFrame, totals: DataFrame) -> DataFrame:
-    """Season lines (season, player, team) of the newest pages that ``totals`` lacks
+
+def cells_vs_table(cells: DataFrame, totals: DataFrame) -> DataFrame:
+    """Season lines (season, player, team) of ``page_cells`` that ``totals`` lacks
     (``missing``) or whose newest load holds other numbers (``changed``, with the columns).
 
     Only the table's rows for keys that stand on a page are aggregated.
     """
-    lines = save_and_reload(_newest_values(page_lines(pages), "fetched_at", "page_id"), "page_lines")
+    lines = save_and_reload(_newest_values(line_values(cells, NUMBERS), "fetched_at", "page_id"), "page_lines")
     keys = broadcast_if_small(lines.select(*KEY))
     loaded = totals.select(*KEY, "loaded_at", *[F.struct(F.col(c).alias("value"), F.lit(False).alias("bad")).alias(c) for c in NUMBERS])
     table = _newest_values(loaded.join(keys, KEY, "left_semi"), "loaded_at").withColumnRenamed("values", "held")
@@ -63,6 +66,14 @@ def page_vs_table(pages: DataFrame, totals: DataFrame) -> DataFrame:
     return out.where((F.col("status") == "missing") | (F.size("columns") > 0))
 
 
+def page_vs_table(pages: DataFrame, totals: DataFrame) -> DataFrame:
+    """``cells_vs_table`` of the newest usable pages."""
+    return cells_vs_table(page_cells(pages), totals)
+
+
+def all_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "season_pages").unionByName(read_table(spark, tables_dir, "group_pages"))
+
+
 def run_page_vs_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pages = read_table(spark, tables_dir, "season_pages").unionByName(read_table(spark, tables_dir, "group_pages"))
-    return page_vs_table(pages, read_table(spark, tables_dir, "player_totals"))
+    return page_vs_table(all_pages(spark, tables_dir), read_table(spark, tables_dir, "player_totals"))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from courtline.plans import audits, contracts, history, latest
+from courtline.plans import audits, contracts, dimensions, history, latest
 from tests.sql_check import assert_same
 
 CASES = [
@@ -41,6 +41,7 @@ CASES = [
     (contracts.run_contract_name_mismatch, contracts.CONTRACT_NAME_MISMATCH_SQL),
     (contracts.run_players_without_contract, contracts.PLAYERS_WITHOUT_CONTRACT_SQL),
     (contracts.run_contracts_without_stats, contracts.CONTRACTS_WITHOUT_STATS_SQL),
+    (dimensions.run_team_payroll_bridge, dimensions.TEAM_PAYROLL_BRIDGE_SQL),
     (contracts.run_contract_team_mismatch, contracts.CONTRACT_TEAM_MISMATCH_SQL),
 ]
 
