@@ -184,8 +184,11 @@ def fit(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS, max_c
     good = rows["good"].to_numpy().astype(bool)
     if not 0 < good.sum() < len(good):
         return LineModel(np.append(np.zeros(len(MARKS) + 6), 1.0), 0.0, 0.5)
-    (chunk,) = chunks(rows["text"], max_bytes=4 * max_rows * max_chars)
-    return train(read_lines(chunk, RollingHash()), good)
+    hasher = RollingHash()
+    parts = [read_lines(chunk, hasher) for chunk in chunks(rows["text"])]
+    number = np.concatenate([np.diff(part.offsets) for part in parts])
+    return train(Lines(np.concatenate([[0], np.cumsum(number)]), np.concatenate([part.length for part in parts]),
+                       np.concatenate([part.features for part in parts]), np.concatenate([part.counts for part in parts], 1)), good)
 
 
 def judge(documents: DataFrame, model: LineModel, text: str = "text", row_id: str = "doc_id") -> DataFrame:

@@ -31,6 +31,8 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 SENSITIVE = r"passw|secret|token|api_?key|credential|private|bearer|authori[sz]ation|signature"
 NEAR = re.compile(SENSITIVE, re.IGNORECASE)
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+KEY_BLOCK = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY[A-Z0-9 ]*-----.*?(?:-----END|\Z)", re.DOTALL)
+WRAPPED = re.compile(r"\r?\n[A-Za-z0-9+/_=-]{16,}(?:\s|\Z)")  # the next line of data that fills whole lines
 LAST_LINE = re.compile(r"(?:\s|\\[nr]){1,40}([A-Za-z0-9+/=]+)(?:\s|\\[nr]){1,40}-----END")  # of a key block, often short
 IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]{3,39}")
 REACH = 120  # characters after a sensitive word in which a string is looked at
@@ -86,17 +88,38 @@ def novelty(text: str, start: int, end: int, names: bytes) -> float:
 
 
 def mixed(value: str) -> bool:
-    """Whether a string has both letters and digits."""
-    return bool(re.search("[0-9]", value) and re.search("[A-Za-z]", value))
+    """Whether a string looks drawn at random: letters with digits, or with upper case in places where no word begins."""
+    if re.search("[0-9]", value):
+        return bool(re.search("[A-Za-z]", value))
+    vowels = len(re.findall("[aeiouAEIOU]", value))
+    return 6 * len(re.findall("[a-z][A-Z]", value)) >= len(value) and 10 * vowels < 3 * len(value)
+
+
+def merged(spans: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """Start and end of the places that ``spans`` cover, in order."""
+    out: list[tuple[int, int]] = []
+    for start, _, end in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((start, end))
+    return out
 
 
 def novel_spans(text: str, taken: list[tuple[int, int, int]], names: bytes) -> list[tuple[int, int, int]]:
-    """Unpredictable strings of letters and digits near sensitive words, outside ``taken``.
+    """Unpredictable strings near sensitive words or in the block of a private key, outside ``taken``.
 
-    A string is looked at up to its end. What follows a secret is as near to it as to a
-    sensitive word, so that all lines of a key are found.
+    A string is looked at up to its end. Where ``taken`` covers a part of it, what is left is
+    measured by itself; a string that a single sign joins to a secret is near it. Data that fills whole lines
+    counts only in a key block.
     """
     words, word, reach, found = [m.span() for m in NEAR.finditer(text)], 0, -1, []
+    blocks, block = [m.span() for m in KEY_BLOCK.finditer(text)], 0
+    covered, cover, wrapped = merged(taken), 0, -1
+
+    def secret(start: int, end: int) -> bool:
+        return end - start >= 16 and mixed(text[start:end]) and novelty(text, start, end, names) >= NOVELTY
+
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
         while word < len(words) and words[word][1] <= start:
@@ -106,18 +129,32 @@ def novel_spans(text: str, taken: list[tuple[int, int, int]], names: bytes) -> l
             after = words[word][1]
             reach, word = max(reach, after + REACH), word + 1
             parts.append((after, min(end, words[word][0]) if word < len(words) else end))
-        if not parts:
+        while block < len(blocks) and blocks[block][1] <= start:
+            block += 1
+        inside = block < len(blocks) and blocks[block][0] < start
+        follows = wrapped == start
+        line = WRAPPED.match(text, end)
+        wrapped = end + line[0].index("\n") + 1 if line else -1
+        while cover < len(covered) and covered[cover][1] <= start:
+            cover += 1
+        if cover < len(covered) and covered[cover][0] < end:
+            at = start
+            while cover < len(covered) and covered[cover][0] < end:
+                found += [(at, 3, covered[cover][0])] if secret(at, covered[cover][0]) else []
+                at = covered[cover][1]
+                if at >= end:
+                    break
+                cover += 1
+            found += [(at, 3, end)] if at < end and secret(at, end) else []
             continue
-        known = [e for s, _, e in taken if start < e and s < end]
-        if known:
-            reach = max(reach, *(e + REACH for e in known))
+        if inside or (found and found[-1][2] + 1 == start and not text[start - 1].isspace()):
+            parts = [(start, end)]
+        elif follows or line:
             continue
-        for first, last in parts:
-            if last - first >= 16 and mixed(text[first:last]) and novelty(text, first, last, names) >= NOVELTY:
-                rest = LAST_LINE.match(text, end)
-                found += [(first, 3, end)] + ([(rest.start(1), 3, rest.end(1))] if rest and len(rest[1]) < 16 else [])
-                reach = max(reach, end + REACH)
-                break
+        first = next((first for first, last in parts if secret(first, last)), None)
+        if first is not None:
+            rest = LAST_LINE.match(text, end) if inside else None
+            found += [(first, 3, end)] + ([(rest.start(1), 3, rest.end(1))] if rest and len(rest[1]) < 16 else [])
     return found
 
 
