@@ -121,6 +121,24 @@ def test_upsert_state_follows_parameters_and_input(spark, odd, scratch):
         assert spark_rows(got) == spark_rows(marts.player_fact(t, contracts, 2025, column))
 
 
+def test_a_changed_load_rebuilds_only_the_levels_that_hold_it(spark, scratch, odd):
+    """Made-up loads: the rows of one season dealt over 12 loads, of which one is then changed in place."""
+    import glob
+    contracts = spark.read.parquet(f"{odd}/player_contracts.parquet").where("false")
+    totals = spark.read.parquet(f"{odd}/player_totals.parquet").where("season = 2025").drop("load_id", "loaded_at").dropDuplicates()
+    number = F.pmod(F.hash("player", "team"), F.lit(12))
+    totals = totals.withColumn("load_id", number.cast("bigint")).withColumn("loaded_at", F.timestamp_seconds(F.lit(1_740_000_000) + 60 * number))
+    state = f"{scratch}/levels"
+    written = lambda changed: F.timestamp_seconds(F.when(F.col("load_id") == changed, 2).otherwise(1))
+    first = totals.withColumn("_written", written(-1))
+    assert spark_rows(upsert.upsert_player_fact(spark, first, contracts, state)) == spark_rows(marts.player_fact(totals, contracts))
+    assert len(glob.glob(f"{state}/step=*")) == 12
+    changed = totals.withColumn("pts", F.when(F.col("load_id") == 8, F.col("pts") + 500).otherwise(F.col("pts")))
+    got = upsert.upsert_player_fact(spark, changed.withColumn("_written", written(8)), contracts, state)
+    assert spark_rows(got) == spark_rows(marts.player_fact(changed, contracts))
+    assert len(glob.glob(f"{state}/step=*")) == 12 + 3  # the ninth load is held by the levels of loads 9, 10 and 12
+
+
 def test_load_across_midnight_counts_on_both_dates(spark, odd, scratch):
     totals = spark.read.parquet(f"{odd}/player_totals.parquet").where("season = 2025")
     contracts = spark.read.parquet(f"{odd}/player_contracts.parquet")
