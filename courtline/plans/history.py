@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from courtline.functions import per_game
 from courtline.plans.marts import KEPT_ROWS_SQL, KEPT_TIE_BREAK, kept_rows, salary_pick, summarize
 from courtline.schemas import CURRENT_SEASON, SALARY_COLUMN
-from courtline.sources.tables import read_table
+from courtline.sources.tables import extend_table, kept_dir, read_loads, read_table
 
 LEADER_STATS = ["pts", "trb", "ast", "stl", "blk"]
+SKETCH_BITS = 14  # 16,384 counters: a standard error under 1%
 
 
 def season_kept_rows(totals: DataFrame) -> DataFrame:
@@ -93,11 +94,17 @@ def approx_ppg_percentiles(totals: DataFrame, accuracy: int = 10000) -> DataFram
     return agg.select("season", "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p25", "p50", "p75", "p90"])])
 
 
-def approx_distinct_players(totals: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct names per season; the row count is exact."""
-    return (totals.where(F.col("season").isNotNull()).groupBy("season")
-                  .agg(F.approx_count_distinct("player", rsd).alias("approx_players"),
-                       F.count(F.lit(1)).alias("exact_rows")))
+def player_sketches(held: DataFrame | None, new: DataFrame) -> DataFrame:
+    """A sketch of the player names, and the number of rows, of every season and load; ``held`` goes on as it is."""
+    fresh = (new.where(F.col("season").isNotNull()).groupBy("season", "load_id")
+             .agg(F.hll_sketch_agg("player", F.lit(SKETCH_BITS)).alias("players"), F.count(F.lit(1)).alias("n")))
+    return fresh if held is None else held.unionByName(fresh)
+
+
+def approx_distinct_players(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct names per season, from merged sketches; the row count is exact."""
+    merged = sketches.groupBy("season").agg(F.hll_union_agg("players").alias("players"), F.sum("n").alias("exact_rows"))
+    return merged.select("season", F.hll_sketch_estimate("players").alias("approx_players"), "exact_rows")
 
 
 def debut_season_players(totals: DataFrame) -> DataFrame:
@@ -152,7 +159,9 @@ def run_approx_ppg_percentiles(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_approx_distinct_players(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx_distinct_players(_totals(spark, tables_dir))
+    """A refresh reads the kept sketches and the rows of loads that have none yet."""
+    root = kept_dir(spark, "player_sketches", tables_dir)
+    return approx_distinct_players(spark.read.parquet(extend_table(read_loads(spark, tables_dir, "player_totals"), root, player_sketches)))
 
 
 def run_debut_season_players(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,6 +44,16 @@ def test_salary_quantiles_within_rank_bound(spark, odd):
         assert _within_rank(values, got[team].p50, 0.5) and _within_rank(values, got[team].p90, 0.9)
 
 
+def test_sketches_are_extended_by_new_loads_alone(spark, odd):
+    totals = spark.read.parquet(f"{odd}/player_totals.parquet")
+    last = totals.agg(F.max("load_id")).first()[0]
+    held = history.player_sketches(None, totals.where(F.col("load_id") < last))
+    grown = history.player_sketches(held, totals.where(F.col("load_id") == last))
+    whole = history.player_sketches(None, totals)
+    rows = lambda sketches: sorted(tuple(r) for r in history.approx_distinct_players(sketches).collect())
+    assert rows(grown) == rows(whole) and rows(whole)
+
+
 def test_distinct_players_within_five_percent(spark, sf001):
     got = {r.season: r for r in history.run_approx_distinct_players(spark, sf001).collect()}
     totals = spark.read.parquet(f"{sf001}/player_totals.parquet").where("season IS NOT NULL")
