@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from courtline.functions import parse_money, per_game
 from courtline.operators.relabel import distinct_count_over_one, relabel_multi_value
 from courtline.schemas import CURRENT_SEASON, MULTI_TEAM_LABEL, SALARY_COLUMN
-from courtline.sources.tables import materialize_table, read_table
+from courtline.sources.tables import extend_table, kept_dir, materialize_table, read_loads, read_table
 
 RATES = {"mpg": "mp", "ppg": "pts", "rpg": "trb", "apg": "ast", "spg": "stl", "bpg": "blk", "topg": "tov"}
 # Columns a kept row carries: everything the summaries, career totals and leader
@@ -117,9 +117,18 @@ def run_player_fact(spark: SparkSession, tables_dir: str, season: int = CURRENT_
     return materialize_table(fact, table)
 
 
+def player_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The totals table in a kept copy sorted by player, for lookups of single players; new loads are added first."""
+    totals = read_loads(spark, tables_dir, "player_totals")
+    root = kept_dir(spark, "player_rows", tables_dir)
+    return spark.read.parquet(extend_table(totals, root, lambda held, new: new if held is None else held.unionByName(new), lookup="player"))
+
+
 def run_player_season_lookup(spark: SparkSession, tables_dir: str, player: str | None = None,
                              season: int = CURRENT_SEASON) -> DataFrame:
-    return player_season_lookup(read_table(spark, tables_dir, "player_totals"), player, season)
+    """One player's line; without a name every player's, which needs no lookup table."""
+    totals = read_table(spark, tables_dir, "player_totals") if player is None else player_rows(spark, tables_dir)
+    return player_season_lookup(totals, player, season)
 
 
 # Equivalent SQL (DuckDB) over the input tables registered by name; the tests compare

@@ -52,15 +52,26 @@ def kept_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     return job_dir(spark, job, key=hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16])
 
 
+def write_for_lookup(df: DataFrame, path: str, key: str) -> None:
+    """Write ``df`` sorted by ``key``, with a Bloom filter of it in every row group.
+
+    A filter on one value then reads the row groups whose range and Bloom filter admit it: one or two of a large
+    table, and mostly none for a value that it lacks.
+    """
+    (df.repartitionByRange(F.col(key)).sortWithinPartitions(key)
+     .write.option(f"parquet.bloom.filter.enabled#{key}", "true").parquet(path))
+
+
 def extend_table(rows: DataFrame, root: str, extend: Callable[[DataFrame | None, DataFrame], DataFrame],
-                 load: str = "load_id", in_order: bool = False) -> str:
+                 load: str = "load_id", in_order: bool = False, lookup: str | None = None) -> str:
     """Bring the table kept under ``root`` up to date with ``rows`` (see ``read_loads``); returns its folder.
 
     ``extend(held, new)`` makes the next table from the held one and the rows of the loads
     that it lacks. ``load`` names the column that tells loads apart. Only that column is
     read of all rows; the rest is read of new loads alone. The table is built anew, with
     ``held`` None, at first and when files of a held load were rewritten or removed, or
-    (``in_order``) when a new load is older than a held one.
+    (``in_order``) when a new load is older than a held one. ``lookup`` names a column by whose values the table is
+    searched (see ``write_for_lookup``).
     """
     spark = rows.sparkSession
     held, path = latest_version(spark, f"{root}/rows"), new_version(f"{root}/rows")
@@ -82,7 +93,10 @@ def extend_table(rows: DataFrame, root: str, extend: Callable[[DataFrame | None,
                 return held
             before = spark.read.parquet(held)
             new = new.where(F.col(load) >= low).join(fresh, load, "left_semi")
-    extend(before, new).write.parquet(path)
+    if lookup:
+        write_for_lookup(extend(before, new), path, lookup)
+    else:
+        extend(before, new).write.parquet(path)
     return path
 
 
