@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from courtline.functions import per_game
 from courtline.plans.marts import KEPT_ROWS_SQL, KEPT_TIE_BREAK, kept_rows, salary_pick, summarize
 from courtline.schemas import CURRENT_SEASON, SALARY_COLUMN
-from courtline.sources.tables import extend_table, kept_dir, read_loads, read_table
+from courtline.sources.tables import extend_table, kept_dir, materialize_bucketed, read_loads, read_table
 
 LEADER_STATS = ["pts", "trb", "ast", "stl", "blk"]
+BUCKETS = 64
 SKETCH_BITS = 14  # 16,384 counters: a standard error under 1%
 
 
@@ -23,6 +24,13 @@ def season_summary_history(totals: DataFrame) -> DataFrame:
     return summarize(season_kept_rows(totals), leading=["season"])
 
 
+def player_fact_by_season(spark: SparkSession, seasons: str = "player_seasons", salaries: str = "player_salaries") -> DataFrame:
+    """The fact table's columns for every season, with the salary of the salary season, from two
+    tables bucketed by player: the join reads matching buckets and shuffles nothing."""
+    return spark.table(seasons).join(spark.table(salaries), "player", "left").select("season", "player", *[
+        c for c in spark.table(seasons).columns if c not in ("season", "player")], "salary")
+
+
 def player_career_totals(totals: DataFrame) -> DataFrame:
     """Career sums over each season's kept row; a season counts once."""
     kept = season_kept_rows(totals).where(F.col("player").isNotNull())
@@ -130,6 +138,13 @@ def run_season_summary_history(spark: SparkSession, tables_dir: str) -> DataFram
     return season_summary_history(_totals(spark, tables_dir))
 
 
+def run_player_fact_by_season(spark: SparkSession, tables_dir: str, buckets: int = BUCKETS) -> DataFrame:
+    """Replace the tables ``player_seasons`` and ``player_salaries``, which many reports join, and join them."""
+    materialize_bucketed(season_summary_history(read_table(spark, tables_dir, "player_totals")), "player_seasons", "player", buckets)
+    materialize_bucketed(salary_pick(read_table(spark, tables_dir, "player_contracts")), "player_salaries", "player", buckets)
+    return player_fact_by_season(spark)
+
+
 def run_player_career_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return player_career_totals(_totals(spark, tables_dir))
 
@@ -197,6 +212,14 @@ SELECT season, player, age, team, pos,
 FROM kept
 """
 
+PLAYER_FACT_BY_SEASON_SQL = f"""
+WITH summary AS ({SEASON_SUMMARY_HISTORY_SQL}),
+salaries AS (
+  SELECT player, TRY_CAST(replace(replace(NULLIF(min(salary_2024_25), ''), '$', ''), ',', '') AS DOUBLE) AS salary
+  FROM player_contracts WHERE player IS NOT NULL GROUP BY player)
+SELECT s.*, c.salary FROM summary s LEFT JOIN salaries c ON s.player = c.player
+"""
+
 PLAYER_CAREER_TOTALS_SQL = f"""
 WITH kept AS ({HISTORY_KEPT_SQL})
 SELECT player, count(*) AS seasons, min(season) AS first_season, max(season) AS last_season,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,14 +121,62 @@ def materialize_table(df: DataFrame, name: str, base: str | None = None) -> Data
 
 
 def point_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Make ``name`` an external table over the folder ``path``."""
-    if spark.catalog.tableExists(name):
-        kind = spark.catalog.getTable(name).tableType
-        if kind == "TEMPORARY":
-            spark.catalog.dropTempView(name)
-        elif kind == "EXTERNAL":
-            spark.sql(f"DROP TABLE {name}")
-        else:
-            raise ValueError(f"{name} is a {kind.lower()} table; not replacing it")
-    spark.catalog.createTable(name, path=path, source="parquet")
+    """Make ``name`` an external table over the folder ``path``. A table with the same columns
+    only changes its folder, so that readers find it at any time."""
+    schema = spark.read.parquet(path).schema
+    if not replaceable(spark, name):
+        spark.catalog.createTable(name, path=path, source="parquet")
+    elif spark.table(name).schema == schema and not bucket_count(spark, name):
+        move_table(spark, name, path)
+    else:
+        spark.sql(f"DROP TABLE {name}")
+        spark.catalog.createTable(name, path=path, source="parquet")
+    return spark.table(name)
+
+
+def replaceable(spark: SparkSession, name: str) -> bool:
+    """Whether an external table ``name`` exists. A temporary view of that name is dropped; a
+    managed table or a view is reported."""
+    if not spark.catalog.tableExists(name):
+        return False
+    kind = spark.catalog.getTable(name).tableType
+    if kind == "TEMPORARY":
+        spark.catalog.dropTempView(name)
+        return replaceable(spark, name)
+    if kind != "EXTERNAL":
+        raise ValueError(f"{name} is a {kind.lower()} table; not replacing it")
+    return True
+
+
+def move_table(spark: SparkSession, name: str, path: str) -> None:
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(name)
+
+
+def bucket_count(spark: SparkSession, name: str) -> int:
+    """The number of buckets of a table, 0 if it has none."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Num Buckets'").first()
+    return int(described["data_type"]) if described else 0
+
+
+def materialize_bucketed(df: DataFrame, name: str, key: str, buckets: int, base: str | None = None) -> DataFrame:
+    """Like ``materialize_table``, with the rows bucketed and sorted by ``key``.
+
+    Tables with equally many buckets join and group on ``key`` without a shuffle, however often they are read. A bucket
+    is read by one task: bucket tables in which no key has a large share of the rows, such as aggregates by ``key``.
+    """
+    spark = df.sparkSession
+    path = new_version(base or f"{shared_dir(spark)}/tables/{name}")
+    staged = f"{name}_{uuid.uuid4().hex[:8]}"
+    (df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).sortBy(key)
+     .option("path", path).saveAsTable(staged))
+    if not replaceable(spark, name):
+        spark.sql(f"ALTER TABLE {staged} RENAME TO {name.rsplit('.', 1)[-1]}")
+    elif spark.table(name).schema == spark.table(staged).schema and bucket_count(spark, name) == buckets:
+        move_table(spark, name, path)
+        spark.sql(f"DROP TABLE {staged}")  # the catalog entry made above; its files stay
+    else:
+        spark.sql(f"DROP TABLE {name}")
+        spark.sql(f"ALTER TABLE {staged} RENAME TO {name.rsplit('.', 1)[-1]}")
     return spark.table(name)
