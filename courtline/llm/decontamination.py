@@ -26,11 +26,11 @@ CANDIDATE_SHARE = 0.25
 
 
 def _shingles(texts: DataFrame, *keep: str) -> DataFrame:
-    """Hash of every run of ``SHINGLE_WORDS`` words; shorter texts have none."""
+    """Hash of every run of ``SHINGLE_WORDS`` words; a shorter text has one shingle of all its words."""
     place = F.col("place")
-    places = F.when(F.size("words") >= SHINGLE_WORDS, F.sequence(F.lit(0), F.size("words") - SHINGLE_WORDS))
+    places = F.when(F.size("words") > 0, F.sequence(F.lit(0), F.greatest(F.size("words") - SHINGLE_WORDS, F.lit(0))))
     return (texts.select(*keep, "words", F.explode(places).alias("place"))
-            .select(*keep, F.xxhash64(*[F.col("words")[place + k] for k in range(SHINGLE_WORDS)]).alias("shingle")))
+            .select(*keep, F.xxhash64(*[F.get("words", place + k) for k in range(SHINGLE_WORDS)]).alias("shingle")))
 
 
 def _signature(shingles: Column) -> Column:
@@ -56,8 +56,9 @@ def find_contained(documents: DataFrame, items: DataFrame, containment: float =
     """Items of ``items`` (``item``, ``text``) that stand inside texts of ``documents`` (``text``).
 
     Returns ``key`` (the document's ``text_key``), ``item``, ``n_shingles`` (of the item),
-    ``n_found`` and ``containment`` (their ratio, at least the one asked for). NULL texts and
-    texts under five words contain nothing and are contained in nothing.
+    ``n_found`` and ``containment`` (their ratio, at least the one asked for). An item
+    under five words is found in texts of just these words: inside longer ones it would be
+    common speech. NULL texts and texts without words contain nothing and are contained in nothing.
     """
     texts = items.select("item", words(F.col("text")).alias("words"))
     sets = save_and_reload(_shingles(texts, "item").groupBy("item").agg(F.collect_set("shingle").alias("shingles"))
