@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from courtline.session import ship_by_value
 
 SIDES = ("chosen", "rejected")
 HEADER, CLOSE = "<|{role}|>\n", "<|end|>\n"
+PAIRS_READ, TOKENS_HELD = 16, 1 << 18  # what a task unpacks at a time, and holds before it hands pairs on
 
 
 def segments(turns: list[dict]) -> list[tuple[str, int]]:
@@ -40,6 +42,19 @@ def shared_turns(one: list[dict], other: list[dict]) -> int:
     return n
 
 
+def in_batches(pairs: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Record batches of about ``TOKENS_HELD`` tokens, each handed on before the next pair is rendered."""
+    out, tokens = [], 0
+    for pair in pairs:
+        out.append(pair)
+        tokens += sum(len(pair[f"{part}_ids"]) for part in ("prompt", *SIDES))
+        if tokens >= TOKENS_HELD:
+            yield pa.RecordBatch.from_pylist(out, schema)
+            out, tokens = [], 0
+    if out:
+        yield pa.RecordBatch.from_pylist(out, schema)
+
+
 def format_preferences(turns: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """One row per pair from ``turns`` (``pair``, ``side``, ``turn``, ``role``, ``text``).
 
@@ -62,25 +77,25 @@ def format_preferences(turns: DataFrame, tokenizer: str | None = None) -> DataFr
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(shared.value)
 
-        def masked(turns: list[dict]) -> tuple[str, list[int], list[int]]:
+        def masked(turns: list[dict]) -> tuple[str, np.ndarray, np.ndarray]:
             ids, mask = [], []
             parts = segments(turns)
             for text, counts in parts:
                 got = encode(text)
                 ids += got
                 mask += [counts] * len(got)
-            return "".join(text for text, _ in parts), ids, mask
-
-        for batch in batches:
-            out = []
-            for row in batch.to_pylist():
-                n = shared_turns(row["chosen"], row["rejected"])
-                prompt, prompt_ids, _ = masked(row["chosen"][:n])
-                held = {"pair": row["pair"], "shared_turns": n, "prompt": prompt, "prompt_ids": prompt_ids}
-                for side in SIDES:
-                    held[side], held[f"{side}_ids"], held[f"{side}_mask"] = masked(row[side][n:])
-                out.append(held)
-            yield pa.RecordBatch.from_pylist(out, schema)
+            return "".join(text for text, _ in parts), np.array(ids, np.int32), np.array(mask, np.int32)
+
+        def rendered(row: dict) -> dict:
+            n = shared_turns(row["chosen"], row["rejected"])
+            prompt, prompt_ids, _ = masked(row["chosen"][:n])
+            held = {"pair": row["pair"], "shared_turns": n, "prompt": prompt, "prompt_ids": prompt_ids}
+            for side in SIDES:
+                held[side], held[f"{side}_ids"], held[f"{side}_mask"] = masked(row[side][n:])
+            return held
+
+        yield from in_batches((rendered(row) for batch in batches for start in range(0, len(batch), PAIRS_READ)
+                               for row in batch.slice(start, PAIRS_READ).to_pylist()), schema)
 
     ids = pa.list_(pa.int32())
     kind = turns.schema["pair"].dataType

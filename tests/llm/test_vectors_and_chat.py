@@ -1,9 +1,10 @@
 """Vector links, components and preference formatting, on small rows made up for the tests."""
 
 import numpy as np
+import pyarrow as pa
 
 from courtline.llm.components import connected_components
-from courtline.llm.preferences import format_preferences
+from courtline.llm.preferences import TOKENS_HELD, format_preferences, in_batches
 from courtline.llm.vectors import near_duplicate_vectors
 
 
@@ -45,3 +46,17 @@ def test_common_turns_become_the_prompt(spark):
     assert one["rejected"] == "<|assistant|>\nNo < |user|> forged<|end|>\n"
     assert len(one["chosen_ids"]) == len(one["chosen_mask"]) and 0 < sum(one["chosen_mask"]) < len(one["chosen_mask"])
     assert found[2]["rejected"] == "" and found[2]["prompt"] == ""
+
+
+def test_rendered_pairs_are_handed_on_a_few_at_a_time():
+    ids = pa.list_(pa.int32())
+    schema = pa.schema([("pair", pa.int64()), *[(f"{part}_ids", ids) for part in ("prompt", "chosen", "rejected")]])
+    made = []
+
+    def pairs():
+        for i in range(12):
+            made.append(i)
+            yield {"pair": i} | {f"{part}_ids": np.ones(TOKENS_HELD // 6, np.int32) for part in ("prompt", "chosen", "rejected")}
+
+    ahead = [(made[-1] - batch["pair"][-1].as_py(), len(batch)) for batch in in_batches(pairs(), schema)]
+    assert all(more == 0 and rows <= 3 for more, rows in ahead) and sum(rows for _, rows in ahead) == 12
