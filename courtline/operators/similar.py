@@ -55,12 +55,15 @@ def similar_texts(left: DataFrame, right: DataFrame, most: int = 2) -> DataFrame
     Returns ``left``, ``right`` and ``distance``: the characters to insert, delete or replace. NULLs have no pair, repeated texts count once.
     """
     def keyed(texts: DataFrame, name: str, pieces) -> DataFrame:
-        rows = texts.toDF(name).dropna().distinct()
+        # A name has hundreds of variants: few megabytes of texts are work for every core.
+        rows = texts.toDF(name).dropna().repartition(4 * texts.sparkSession.sparkContext.defaultParallelism, name).distinct()
         text = F.col(name)
         variants = F.when(F.length(text) < LONG + most, F.transform(deletion_variants(text, most), lambda x: F.xxhash64(x)))
         parts = F.when(F.length(text) >= LONG, F.array_distinct(F.array(*pieces(text, most))))
         empty = F.array().cast("array<bigint>")
         return rows.select(name, F.explode(F.concat(F.coalesce(variants, empty), F.coalesce(parts, empty))).alias("key"))
 
-    pairs = keyed(left, "left", possible_pieces).join(keyed(right, "right", own_pieces), "key").select("left", "right").distinct()
+    # The planner takes a table of variants for as small as its texts and would broadcast it.
+    pairs = (keyed(left, "left", possible_pieces).hint("merge").join(keyed(right, "right", own_pieces), "key")
+             .select("left", "right").distinct())
     return pairs.withColumn("distance", F.levenshtein("left", "right", most).cast("bigint")).where("distance >= 0")

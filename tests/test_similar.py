@@ -37,3 +37,11 @@ def test_candidates_are_returned_as_written(spark):
     totals = spark.createDataFrame([("Ann Lee", 2025), ("Ann Leigh", 2025), ("Bo Ray", 2025), ("Bo Rays", 2025), ("Cy Dunn", 2024), (None, 2025)],
                                    "player string, season long")
     assert [tuple(r) for r in name_candidates(contracts, totals).collect()] == [("ANN  Lee", "Ann Lee", 0)]
+
+
+def test_variants_are_never_broadcast(spark):
+    # Made-up names: few bytes as texts, hundreds of times as many as variants.
+    names = spark.createDataFrame([(f"player {i}",) for i in range(50)], "name string")
+    found = similar_texts(names, names, 1)
+    assert found.count() > 50
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
