@@ -1,10 +1,13 @@
 """HTML extraction: parser edge cases on made-up markup, and a render-then-extract round trip."""
 
+import re
+
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from courtline.plans import pages
 from courtline.schemas import TOTALS_FIELDS
-from courtline.sources.html_tables import parse_page
+from courtline.sources.html_tables import PAGES_AT_ONCE, TableReader, _few_pages, parse_page
 
 
 def test_container_ignores_outside_table_and_survives_nested_div():
@@ -84,3 +87,22 @@ def test_page_jobs_run_on_stored_pages(spark, sf001):
     keys = [(r.G is None, r.G) for r in fewest]
     assert keys == sorted(keys)
     assert len(pages.run_first_extracted_rows(spark, sf001).collect()) == 5
+
+
+def test_pages_are_parsed_a_few_at_a_time():
+    batch = pa.record_batch({"page_id": list(range(20))})
+    few = list(_few_pages([batch]))
+    assert max(map(len, few)) == PAGES_AT_ONCE and pa.Table.from_batches(few).equals(pa.Table.from_batches([batch]))
+
+
+def test_plain_rows_equal_rows_read_tag_by_tag(monkeypatch):
+    # Made-up rows, some with markup that only the parser reads.
+    cells = ["<td>a</td>", "<td class='x'>b &amp; <a href=\"/c\">c</a></td>", "<th class=\"p q\" data-stat='s&amp;t'> h </th>", "<td>open",
+             "<td>x<br/>y</td>", "<td><!-- <tr><td>z</td></tr> --></td>", "<td><table><tr><td>in</td></tr></table></td>", "<td title='<tr>'>t</td>"]
+    rows = "".join(f"<tr>{one}{other}</tr>\n" for one in cells for other in cells)
+    page = f"<table>{rows}</table><!-- <table>{rows}</table> --><div id='box'><table>{rows}</table></div>{rows}"
+    found, tables = parse_page(page, "box"), TableReader(page).tables
+    texts = [[["".join(cell) for cell in row] for row in table["rows"]] for table in tables]
+    monkeypatch.setattr("courtline.sources.html_tables._PLAIN_ROW", re.compile("(?!)"))
+    assert found == parse_page(page, "box") and len(found["rows"]) > 60
+    assert texts == [[["".join(cell) for cell in row] for row in table["rows"]] for table in TableReader(page).tables]
