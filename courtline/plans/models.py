@@ -8,6 +8,11 @@ tree aggregation); only coefficients and centroids reach the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -21,7 +26,7 @@ from courtline.plans import marts
 from courtline.plans.history import season_summary_history
 from courtline.plans.marts import player_fact, season_summary
 from courtline.schemas import CURRENT_SEASON, SALARY_COLUMN
-from courtline.session import job_dir
+from courtline.session import job_dir, ship_by_value
 from courtline.sources.versions import new_version
 from courtline.sources.tables import read_table, save_and_reload
 
@@ -32,12 +37,7 @@ GRID = ["ppg", "mpg", "rpg"]  # the rates that place players on the search grid
 
 # ---------------------------------------------------------------- nearest players
 
-def _distance(a: str, b: str):
-    total = None
-    for c in RATE_COLUMNS:
-        diff = F.col(f"{a}{c}") - F.col(f"{b}{c}")
-        total = diff * diff if total is None else total + diff * diff
-    return F.sqrt(total)
+PAIRS_HELD = 1 << 20  # distances a task holds at a time
 
 
 def _cells(df: DataFrame, prefix: str, width: float) -> DataFrame:
@@ -56,6 +56,49 @@ def _cell_width(vectors: DataFrame, whole: float, cell_target: int) -> float:
         width /= 2 if count < 64 * cell_target else 4
 
 
+def _nearest_around(most: int, width: float, covers_all: bool) -> Callable:
+    """For every vector of a cell (``pending``) its ``most`` nearest names among the candidates ``around`` it, and
+    whether no vector farther away can be nearer."""
+    def columns(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, pa.StructArray]:
+        items = lists.flatten()
+        rates = np.stack([items.field(i).to_numpy(zero_copy_only=False) for i in range(len(RATE_COLUMNS))])
+        return np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())]), rates, items
+
+    def search(batches):
+        for batch in batches:
+            starts, wanted, _ = columns(batch.column("pending"))
+            firsts, known, items = columns(batch.column("around"))
+            for i in range(len(batch)):
+                held = known[:, firsts[i]:firsts[i + 1]]
+                step = max(1, PAIRS_HELD // held.shape[1])
+                for low in range(starts[i], starts[i + 1], step):
+                    mine = wanted[:, low:min(low + step, starts[i + 1])]
+                    total = np.zeros((mine.shape[1], held.shape[1]))
+                    for one, other in zip(mine, held, strict=True):
+                        total += (one[:, None] - other[None]) ** 2
+                    distance = np.sqrt(total)
+                    last = min(most, held.shape[1]) - 1
+                    row, at = np.nonzero(distance <= np.partition(distance, last, 1)[:, last, None])
+                    yield mine, row, distance[row, at], items.field(len(RATE_COLUMNS)).take(pa.array(at + firsts[i]))
+
+    def ranked(batches):
+        for mine, row, distance, names in search(batches):
+            table = pa.table({"row": row, "distance": distance, "neighbor": names})
+            table = table.take(pc.sort_indices(table, [(c, "ascending") for c in table.column_names]))
+            row = table["row"].to_numpy()
+            first = np.searchsorted(row, np.arange(mine.shape[1] + 1))
+            kept = np.flatnonzero(np.arange(len(row)) - first[row] < most)  # ties at the last place go by name
+            table, row = table.take(pa.array(kept)), row[kept]
+            first = np.searchsorted(row, np.arange(mine.shape[1] + 1))
+            far = table["distance"].to_numpy()[first[1:] - 1]
+            final = covers_all | ((np.diff(first) == most) & (far <= width))
+            yield pa.RecordBatch.from_arrays(
+                [*[pa.array(rate[row]) for rate in mine], *[table[c].combine_chunks() for c in ("neighbor", "distance")], pa.array(final[row])],
+                [*[f"v_{c}" for c in RATE_COLUMNS], "neighbor", "distance", "_final"])
+
+    return ranked
+
+
 def nearest_players(points: DataFrame, k: int = 5, cell_target: int = 16, work_dir: str | None = None) -> DataFrame:
     """Exact ``k`` nearest players by Euclidean distance over the rate columns.
 
@@ -64,7 +107,7 @@ def nearest_players(points: DataFrame, k: int = 5, cell_target: int = 16, work_d
     own cell and the 26 around it. Any other vector is farther than the cell width, so a
     vector whose ``k + 1``-th candidate lies within that width is final. The rest search
     again with cells twice as wide, until the cells around a vector hold everything. So a
-    vector is copied to 27 cells in every round. The name table and each round's result are
+    vector is copied to 27 cells at most in every round, and the pairs compared there never leave their task. The name table and each round's result are
     written once under ``work_dir`` (a new folder under the shared folder by default),
     which also keeps the lineage short.
     """
@@ -83,23 +126,24 @@ def nearest_players(points: DataFrame, k: int = 5, cell_target: int = 16, work_d
     width = _cell_width(vectors, max(float(whole), 1e-9), cell_target)
 
     vkey = [f"v_{c}" for c in RATE_COLUMNS]
-    candidates = names.select(*[F.col(c).alias(f"u_{c}") for c in RATE_COLUMNS], F.col("player").alias("neighbor"))
+    cell = [f"cell_{c}" for c in GRID]
     pending = vectors.select(*[F.col(c).alias(f"v_{c}") for c in RATE_COLUMNS])
     rounds = []
     while True:
-        around = _cells(pending, "v_", width)
-        for c in GRID:
-            around = around.withColumn(f"u_cell_{c}", F.explode(F.sequence(F.col(f"v_cell_{c}") - 1, F.col(f"v_cell_{c}") + 1)))
-        pairs = around.join(_cells(candidates, "u_", width), [f"u_cell_{c}" for c in GRID])
-        ranked = (pairs.select(*vkey, "neighbor", _distance("v_", "u_").alias("distance"))
-                       .withColumn("_r", F.row_number().over(Window.partitionBy(*vkey).orderBy("distance", "neighbor")))
-                       .where(F.col("_r") <= k + 1))
         covers_all = width >= whole
-        per_vector = Window.partitionBy(*vkey)
-        final = F.lit(True) if covers_all else (
-            (F.count(F.lit(1)).over(per_vector) == k + 1) & (F.max("distance").over(per_vector) <= width))
+        held = _cells(names, "", width).groupBy(*cell).agg(F.collect_list(F.struct(*RATE_COLUMNS, "player")).alias("held"))
+        asked = _cells(pending.toDF(*RATE_COLUMNS), "", width).groupBy(*cell).agg(F.collect_list(F.struct(*RATE_COLUMNS)).alias("pending"))
+        asked = asked.withColumns({f"to_{c}": F.col(c) for c in cell})
+        for c in cell:
+            asked = asked.withColumn(c, F.explode(F.sequence(F.col(c) - 1, F.col(c) + 1)))
+        own = F.when(F.array(*cell) == F.array(*[f"to_{c}" for c in cell]), F.col("pending"))  # sent once, not with every cell around
+        # The planner takes the cells around for as few as the cells, and would broadcast them.
+        around = (asked.withColumn("pending", own).hint("merge").join(held, cell).groupBy(*[f"to_{c}" for c in cell])
+                  .agg(F.first("pending", ignorenulls=True).alias("pending"), F.flatten(F.collect_list("held")).alias("around")))
         path = f"{work}/round={len(rounds)}"
-        ranked.select(*vkey, "neighbor", "distance", final.alias("_final")).write.parquet(path)
+        (around.select("pending", "around").mapInArrow(
+            _nearest_around(k + 1, width, covers_all), ", ".join(f"{c} double" for c in vkey) + ", neighbor string, distance double, _final boolean")
+         .write.parquet(path))
         done = spark.read.parquet(path)
         rounds.append(done.where("_final").drop("_final"))
         pending = done.where(~F.col("_final")).select(*vkey).distinct()
@@ -210,6 +254,8 @@ def run_position_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return position_classifier(_totals(spark, tables_dir))
 
 
+ship_by_value(__name__)
+
 # Equivalent SQL (DuckDB) for the tests: the brute-force comparison of every pair.
 _DIST = " + ".join(f"(a.{c} - b.{c}) * (a.{c} - b.{c})" for c in RATE_COLUMNS)
 PLAYER_SIMILARITY_TOP5_SQL = f"""

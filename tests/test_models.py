@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,3 +62,14 @@ def test_similarity_in_a_dense_region(spark):
     got = {(r.player, r.rank): r.distance for r in models.nearest_players(pts, 3, cell_target=4).collect()}
     want = np.sort(np.sqrt(((x[:, None] - x[None]) ** 2).sum(2)), 1)[:, 1:4]
     assert all(abs(got[(f"p{i:03d}", k + 1)] - want[i, k]) < 1e-9 for i in range(len(x)) for k in range(3))
+
+
+def test_a_cell_returns_only_its_nearest_names():
+    # Made-up players: equal distances go by name, and only the nearest leave the task.
+    def vectors(values, names=None):
+        fields = {c: pa.array(values, pa.float64()) for c in models.RATE_COLUMNS} | ({"player": pa.array(names)} if names else {})
+        return pa.ListArray.from_arrays([0, len(values)], pa.StructArray.from_arrays(list(fields.values()), list(fields)))
+
+    batch = pa.record_batch({"pending": vectors([1.0, 5.0]), "around": vectors([1.0, 2.0, 0.0, 5.0, 9.0], ["a", "z", "b", "c", "d"])})
+    found = pa.Table.from_batches(models._nearest_around(2, 3.0, False)([batch])).to_pylist()
+    assert [(r["v_ppg"], r["neighbor"], r["_final"]) for r in found] == [(1.0, "a", True), (1.0, "b", True), (5.0, "c", False), (5.0, "z", False)]
