@@ -27,7 +27,6 @@ from courtline.sources.tables import read_table, save_and_reload
 SIMILARITY = 0.8
 TREES, DEPTH = 16, 8
 RECALL = 0.99
-AUDIT_SHARE = 32  # one in so many of the shortest prefixes is audited
 BORDER = 0.1  # audited pairs are at most so much more similar than the threshold
 BLOCK = 1_000  # texts of a group compared at a time
 
@@ -60,36 +59,40 @@ def prefixes(signatures: DataFrame, depth: int, *keep: str) -> DataFrame:
     return signatures.select("key", *keep, F.inline(places))
 
 
-def _matched_depths(batches):
-    """For every audited pair its longest shared prefix in a tree other than the one it was found in."""
-    for batch in batches:
-        one, other = (np.stack([np.asarray(x.values) for x in batch.column(c)]) if len(batch) else
-                      np.zeros((0, TREES * DEPTH), np.int32) for c in ("signature", "partner"))
-        same = one == other
-        depth = np.cumprod(same.reshape(-1, TREES, DEPTH), 2).sum(2)
-        depth[np.arange(len(depth)), batch.column("tree").to_numpy()] = 0
-        yield pa.record_batch({"similarity": pa.array(same.mean(1) if len(same) else np.zeros(0)),
-                               "depth": pa.array(depth.max(1) if len(depth) else np.zeros(0, np.int64), pa.int64())})
+def _matched_depths(short: int):
+    """For every pair, and every tree in which it shares ``short`` values, its longest shared prefix in another tree;
+    ``n`` counts equal results."""
+    def matched(batches):
+        for batch in batches:
+            one, other = (np.stack([np.asarray(x.values) for x in batch.column(c)]) if len(batch) else
+                          np.zeros((0, TREES * DEPTH), np.int32) for c in ("signature", "partner"))
+            same = one == other
+            depth = np.sort(np.cumprod(same.reshape(-1, TREES, DEPTH), 2).sum(2), 1)
+            found = (depth >= short).sum(1)
+            yield pa.record_batch({"similarity": pa.array(np.tile(same.mean(1) if len(same) else np.zeros(0), 2)),
+                                   "depth": pa.array(np.concatenate([depth[:, -2], depth[:, -1]]), pa.int64()),
+                                   "n": pa.array(np.concatenate([np.minimum(found, 1), np.maximum(found - 1, 0)]), pa.int64())})
+    return matched
 
 
 def prefix_depth(signatures: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> int:
     """The longest prefix with which pairs at the threshold meet often enough.
 
-    Theory gives the start. The audit takes pairs that share a short prefix and whose
-    signatures agree on little more than ``similarity``, and shortens the prefix until the
-    wanted share of them meets in a tree.
+    Theory gives the start. The audit takes every text with the first one that shares a short
+    prefix in any tree, keeps pairs whose signatures agree on little more than ``similarity``, and
+    shortens the prefix until the wanted share of them meets in a tree.
     """
     depth = max((d for d in range(1, DEPTH + 1) if 1 - (1 - similarity ** d) ** TREES >= recall), default=1)
     short = min(3, depth)
-    audited = prefixes(signatures, short, "signature").where(F.pmod("prefix", F.lit(AUDIT_SHARE)) == 0)
-    first = audited.groupBy("tree", "prefix").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first != last")
-    partner = signatures.select(F.col("key").alias("first"), F.col("signature").alias("partner")).join(
-        first.select("first").distinct(), "first", "left_semi").dropDuplicates(["first"])
-    pairs = (audited.join(first.drop("last"), ["tree", "prefix"]).where("key != first")
-             .select("tree", "first", "signature").join(partner, "first").select("tree", "signature", "partner"))
-    counts = (pairs.mapInArrow(_matched_depths, "similarity double, depth bigint")
+    placed = prefixes(signatures, short)
+    first = placed.groupBy("tree", "prefix").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first != last")
+    pairs = placed.join(first.drop("last"), ["tree", "prefix"]).where("key != first").select("first", "key").distinct()
+    texts = signatures.groupBy("key").agg(F.first("signature").alias("signature"))
+    audited = (pairs.join(texts, "key").drop("key")
+               .join(texts.toDF("first", "partner"), "first").select("signature", "partner"))
+    counts = (audited.mapInArrow(_matched_depths(short), "similarity double, depth bigint, n bigint")
               .where(F.col("similarity").between(similarity, similarity + BORDER))
-              .groupBy("depth").agg(F.count(F.lit(1)).alias("n")).collect())
+              .groupBy("depth").agg(F.sum("n").alias("n")).collect())
     met = {row["depth"]: row["n"] for row in counts}
     while depth > 1 and sum(n for d, n in met.items() if d >= depth) < recall * sum(met.values()):
         depth -= 1
