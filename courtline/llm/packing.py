@@ -26,7 +26,7 @@ from courtline.llm.text import RollingHash, chunks, shards, word_hashes
 from courtline.llm.tokens import encoder, read_vocabulary, tokenizer_file
 from courtline.operators.partitioning import spread
 from courtline.session import ship_by_value
-from courtline.sources.tables import read_table
+from courtline.sources.tables import read_table, save_and_reload
 
 WINDOW = 2048
 END_OF_TEXT = 1  # the id that closes every document
@@ -34,8 +34,6 @@ TERMS = 1 << 18  # hashed words
 SHARD_ROWS = 1_000
 SHARD_BYTES = 8 << 20
 ORDERS = 16  # terms that stand for a document when related ones are brought together
-GROUPED = 100_000  # documents from which groups of terms are learnt
-SAMPLED, MOST_SAMPLED = 200, 1_000_000  # documents a partition, and at most in all, from which its bounds are drawn
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75  # BM25's k1 and b
 
 
@@ -107,19 +105,35 @@ def most_common(labels: np.ndarray) -> np.ndarray:
     return labels[np.arange(len(labels)), count.argmax(1)]
 
 
-def term_groups(first: np.ndarray, rounds: int = 3) -> np.ndarray:
-    """A group for every term, shared by terms that stand for the same documents.
+def _first_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    for batch in batches:
+        yield batch, batch.column("first").flatten().to_numpy().reshape(-1, ORDERS).astype(np.int64)
+
 
-    Documents choose a group and terms follow the choice of most of their documents, in turn.
+def term_groups(firsts: DataFrame, rounds: int = 3) -> np.ndarray:
+    """A group for every term, shared by terms that stand for the same documents, from all rows of ``firsts``.
+
+    Documents choose a group and terms follow the choice of most of their documents, in turn. Only one
+    number a term reaches the driver.
     """
+    session = firsts.sparkSession.sparkContext
     group = np.arange(TERMS + 1)
-    choice = first[np.arange(len(first)), np.bincount(first.ravel(), minlength=TERMS + 1)[first].argmax(1)]
-    for _ in range(rounds):
-        pair, count = np.unique(first * (TERMS + 1) + choice[:, None], return_counts=True)
-        order = np.lexsort((-count, pair // (TERMS + 1)))
-        term, at = np.unique(pair[order] // (TERMS + 1), return_index=True)
-        group[term] = pair[order][at] % (TERMS + 1)
-        choice = most_common(group[first])
+    seen = firsts.select(F.explode("first").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n")).toArrow()
+    number = np.zeros(TERMS + 1, np.int64)
+    number[seen["term"].to_numpy()] = seen["n"].to_numpy()
+    for step in range(rounds):
+        shared = session.broadcast(group if step else number)
+
+        def choices(batches: Iterator[pa.RecordBatch], later: bool = step > 0) -> Iterator[pa.RecordBatch]:
+            for _, first in _first_arrays(batches):
+                held = shared.value[first]
+                choice = most_common(held) if later else first[np.arange(len(first)), held.argmax(1)]
+                pair, count = np.unique(first * (TERMS + 1) + choice[:, None], return_counts=True)
+                yield pa.record_batch({"term": pair // (TERMS + 1), "choice": pair % (TERMS + 1), "n": count})
+
+        chosen = (firsts.mapInArrow(choices, "term bigint, choice bigint, n bigint").groupBy("term", "choice").agg(F.sum("n").alias("n"))
+                  .groupBy("term").agg(F.max(F.struct("n", (-F.col("choice")).alias("less")))["less"].alias("less")).toArrow())
+        group[chosen["term"].to_numpy()] = -chosen["less"].to_numpy()
     return group
 
 
@@ -131,46 +145,49 @@ def places(first: np.ndarray, group: np.ndarray) -> np.ndarray:
 def bring_together(rows: DataFrame, idf: np.ndarray, documents: int) -> DataFrame:
     """``rows`` (id, text) dealt and sorted by place, so that related texts of any partition are neighbours.
 
-    The bounds between partitions come from a sample. A place that fills several partitions
-    (many copies of a text, say) is dealt over all of them by a hash of id and text, so that a
+    Groups of terms and the bounds between partitions come from all rows. A place that fills several
+    partitions (many copies of a text, say) is dealt over all of them by a hash of id and text, so that a
     task that runs again deals its rows alike.
     """
     session = rows.sparkSession.sparkContext
     dealt = spread(rows)
     partitions = dealt.rdd.getNumPartitions()
     shared = session.broadcast(term_orders(idf, documents))
+    kind = rows.schema["id"].dataType.simpleString()
 
-    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    def with_firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         orders, hasher = shared.value, RollingHash()
         ranks = np.empty_like(orders)
         np.put_along_axis(ranks, orders, np.arange(TERMS, dtype=np.int32)[None], 1)
         for batch in batches:
             for start in range(0, len(batch), SHARD_ROWS):
                 part = batch.slice(start, SHARD_ROWS)
-                yield part, first_terms(part.column("text"), orders, ranks, hasher)
+                first = first_terms(part.column("text"), orders, ranks, hasher).astype(np.int32)
+                lists = pa.FixedSizeListArray.from_arrays(pa.array(first.ravel()), ORDERS).cast(pa.list_(pa.int32()))
+                yield pa.record_batch([part.column("id"), part.column("text"), lists], ["id", "text", "first"])
 
-    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, first in firsts(batches):
-            yield pa.record_batch({"first": pa.array([x.tobytes() for x in first.astype("<i4")], pa.binary())})
-
-    share = min(1.0, max(GROUPED, min(SAMPLED * partitions, MOST_SAMPLED)) / max(documents, 1))
-    drawn = spread(rows.select("text").sample(share, seed=0)).mapInArrow(sampled, "first binary").toArrow()["first"]
-    first = np.frombuffer(b"".join(drawn.to_pylist()), "<i4").reshape(-1, ORDERS).astype(np.int64)
-    group = term_groups(first)
-    known = np.sort(places(first, group))
-    bounds = known[np.arange(1, partitions) * len(known) // partitions] if len(known) else known
+    held = save_and_reload(dealt.select("id", "text").mapInArrow(with_firsts, f"id {kind}, text string, first array<int>"), "packed_terms")
+    group = session.broadcast(term_groups(held.select("first")))
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, first in firsts(batches):
-            place = places(first, group)
+        for batch, first in _first_arrays(batches):
+            yield pa.record_batch([*batch.columns[1:], pa.array(places(first, group.value))], [*batch.schema.names[1:], "place"])
+
+    shares = [i / partitions for i in range(1, partitions)]
+    bounds = (held.select("first").mapInArrow(placed, "place bigint")
+              .agg(F.percentile_approx("place", shares, 100 * partitions)).first()[0] if shares else None)
+    bounds = np.array(bounds or [], np.int64)
+
+    def targeted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in placed(batches):
+            place = batch.column("place").to_numpy()
             low, high = np.searchsorted(bounds, place, "left"), np.searchsorted(bounds, place, "right")
-            target = low + part.column("deal").to_numpy() % (high - low + 1)
-            yield pa.record_batch([part.column("id"), part.column("text"), pa.array(place), pa.array(target, pa.int32())],
+            target = low + batch.column("deal").to_numpy() % (high - low + 1)
+            yield pa.record_batch([batch.column("id"), batch.column("text"), pa.array(place), pa.array(target, pa.int32())],
                                   ["id", "text", "place", "target"])
 
-    kind = rows.schema["id"].dataType.simpleString()
-    hashed = dealt.select("id", "text", F.pmod(F.xxhash64("id", "text"), F.lit(1 << 31)).alias("deal"))
-    return (hashed.mapInArrow(placed, f"id {kind}, text string, place bigint, target int")
+    hashed = held.select("first", "id", "text", F.pmod(F.xxhash64("id", "text"), F.lit(1 << 31)).alias("deal"))
+    return (hashed.mapInArrow(targeted, f"id {kind}, text string, place bigint, target int")
             .repartitionById(partitions, F.col("target")).sortWithinPartitions("place").select("id", "text"))
 
 
