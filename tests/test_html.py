@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from courtline.plans import pages
 from courtline.schemas import TOTALS_FIELDS
-from courtline.sources.html_tables import PAGES_AT_ONCE, TableReader, _few_pages, parse_page
+from courtline.sources.html_tables import PAGES_AT_ONCE, TableReader, _few_pages, parse_page, parse_pages
 
 
 def test_container_ignores_outside_table_and_survives_nested_div():
@@ -95,6 +95,22 @@ def test_pages_are_parsed_a_few_at_a_time():
     assert max(map(len, few)) == PAGES_AT_ONCE and pa.Table.from_batches(few).equals(pa.Table.from_batches([batch]))
 
 
+def test_pages_of_one_row_group_are_dealt_over_the_tasks(spark, scratch):
+    # The scan has a split per core and more, but all its rows lie in one of them.
+    path = f"{scratch}/one_row_group"
+    made_up = spark.range(200).select(F.col("id").alias("page_id"), F.sha2(F.col("id").cast("string"), 512).alias("html"))
+    made_up.coalesce(1).write.parquet(path)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        stored = spark.read.parquet(path)
+        assert stored.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+        per_task = parse_pages(stored, "box").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert sum(r["count"] for r in per_task) == 200 and max(r["count"] for r in per_task) < 50
+
+
 def test_plain_rows_equal_rows_read_tag_by_tag(monkeypatch):
     # Made-up rows, some with markup that only the parser reads.
     cells = ["<td>a</td>", "<td class='x'>b &amp; <a href=\"/c\">c</a></td>", "<th class=\"p q\" data-stat='s&amp;t'> h </th>", "<td>open",
