@@ -138,3 +138,13 @@ def test_pages_with_other_titles_are_reported_or_left_out(spark, season_pages, c
     with pytest.raises(Exception, match="page 9 has titles"):
         pages.extract_season_totals(odd).collect()
     assert {r.page_id for r in pages.extract_season_totals(odd, skip_other_titles=True).collect()} == {2}
+
+
+def test_comments_are_searched_after_the_pages_are_dealt(spark):
+    # Made-up pages: one holds its table, one only in a comment, one not at all.
+    box = f"<div id='{pages.SEASON_CONTAINER}'><table></table></div>"
+    rows = [(i, f"u{i}", 2024, datetime(2025, 1, 1), html) for i, html in enumerate([box, f"<!-- {box} -->", "<p>error</p>"])]
+    found = pages.season_page_coverage(spark.createDataFrame(rows, "page_id bigint, url string, season int, fetched_at timestamp, html string"))
+    assert [tuple(r) for r in found.collect()] == [(2024, 3, 3, 1, 1, 1)]
+    dealt, scanned = found._jdf.queryExecution().optimizedPlan().toString().split("Repartition ")
+    assert "regexp_extract_all" in dealt and "regexp_extract_all" not in scanned
