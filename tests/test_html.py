@@ -111,6 +111,11 @@ def test_pages_of_one_row_group_are_dealt_over_the_tasks(spark, scratch):
     assert sum(r["count"] for r in per_task) == 200 and max(r["count"] for r in per_task) < 50
 
 
+def test_pages_of_a_split_are_parsed_by_many_tasks(spark):
+    made_up = spark.range(0, 640, 1, 40).select(F.col("id").alias("page_id"), F.lit("<p>x</p>").alias("html"))
+    assert parse_pages(made_up, "box").rdd.getNumPartitions() >= 640
+
+
 def test_plain_rows_equal_rows_read_tag_by_tag(monkeypatch):
     # Made-up rows, some with markup that only the parser reads.
     cells = ["<td>a</td>", "<td class='x'>b &amp; <a href=\"/c\">c</a></td>", "<th class=\"p q\" data-stat='s&amp;t'> h </th>", "<td>open",
