@@ -277,7 +277,7 @@ def pack(documents: DataFrame, text: str = "text", row_id: str = "doc_id", windo
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, idf, mean_length = shared.value
-        encode, hasher = encoder(vocabulary), RollingHash()
+        encode, hasher = encoder(vocabulary, arrays=True), RollingHash()
         packer = Packer(window, TaskContext.get().partitionId() << 40)
         id_type = None
 
@@ -304,7 +304,7 @@ def pack_shard(packer: Packer, ids: list, texts: pa.Array, index: ShardIndex, en
 
     def add(i: int) -> bool:
         unused[i] = False
-        return packer.add(ids[i], np.array([*encode(texts[i].as_py()), END_OF_TEXT], np.uint32))
+        return packer.add(ids[i], np.append(encode(texts[i].as_py()), np.uint32(END_OF_TEXT)))
 
     for first in range(len(texts)):
         if unused[first]:

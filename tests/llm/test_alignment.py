@@ -107,3 +107,15 @@ def test_long_runs_of_blanks_are_tokenized():
     encode = tokens.encoder(tokens.read_vocabulary(tokens.tokenizer_file()))
     text = "a" + " " * 1_000_000 + "b"
     assert len(encode(text)) > 1 and encode("a  b") == Tokenizer.from_file(tokens.tokenizer_file()).encode("a  b").ids
+
+
+def test_ids_in_arrays_equal_the_tokenizers():
+    # Made-up texts that mix contractions, blanks of several kinds, digits and marks.
+    parts = ["'s", "'", "'re", "'LL", " ", "  ", "\n", "\t", "\u00a0", "a", "Zb", "7", "!", "\u00e9", "\u4e2d", " '", " 's", "\u0301", "<|endoftext|>"]
+    rng = np.random.default_rng(0)
+    texts = ["", "a" + " " * 20_000 + "b", *("".join(rng.choice(parts, 30)) for _ in range(2_000))]
+    encode = tokens.encoder(tokens.read_vocabulary(tokens.tokenizer_file()), arrays=True)
+    model = Tokenizer.from_file(tokens.tokenizer_file())
+    for text in texts:
+        ids = encode(text)
+        assert ids.dtype == np.uint32 and ids.tolist() == model.encode(text, add_special_tokens=False).ids
